@@ -20,9 +20,10 @@ def _month_map(names) -> Column:
 
 
 def month_number(month) -> Column:
-    """Month 1..12 from a number or a three-letter English abbreviation (any case), per row.
+    """Month number from a whole number or a three-letter English abbreviation (any case), per row.
 
-    Anything else - full names, 13, 'UNKNOWN' - gives NULL.
+    Other text - full names, 'UNKNOWN' - gives NULL; a number is returned as it
+    is, and :func:`date_from_parts` rejects one outside 1..12.
     """
     m = _col(month)
     numeric = F.when(m.rlike(r"^\s*[0-9]+\s*$"), m.try_cast("int"))

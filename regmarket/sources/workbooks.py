@@ -263,18 +263,25 @@ def report_files_only(files: DataFrame, suffix: str = ".xlsx") -> DataFrame:
     return files.filter(F.col("path").endswith(suffix))
 
 
-def decode_reports(files: DataFrame) -> DataFrame:
+def decode_reports(files: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Decode every workbook of a listing into one ``sheets`` row per file.
 
     ``files`` has the columns of a binary-file listing (path,
     modification_time, content). The decode runs in Python workers on the
-    executors, batch by batch through Arrow.
+    executors, batch by batch through Arrow. Decoding costs far more CPU per
+    byte than scanning, so when the listing arrives in fewer splits than
+    ``min_partitions`` (default: the cluster's parallelism) it is spread
+    round-robin first; a large listing already has enough splits and is
+    decoded where it is read, without a shuffle.
     """
     listing = files.select(
         "path",
         F.col("modification_time").cast("timestamp_ntz").alias("modification_time"),
         "content",
     )
+    wanted = min_partitions or files.sparkSession.sparkContext.defaultParallelism
+    if listing.rdd.getNumPartitions() < wanted:
+        listing = listing.repartition(wanted)
     return listing.mapInArrow(_decode_batches, schemas.SHEETS)
 
 
