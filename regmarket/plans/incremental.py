@@ -28,12 +28,13 @@ LEDGER = StructType([
     StructField("modification_time", TimestampNTZType()),
 ])
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def file_time(ts: Column) -> Column:
     """A file time as microseconds since 1970-01-01, wall clock, no time zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
 @dataclass

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from regmarket import defaults
 from regmarket.functions import is_ev, month_start
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp, free of any time zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
 def with_arrival_watermark(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
