@@ -24,6 +24,13 @@ def enrich_facts(spark: SparkSession, folder: str) -> DataFrame:
     return facts(spark, folder)
 
 
+def register_sql_view(spark: SparkSession, folder: str, name: str = "facts") -> DataFrame:
+    """Expose the analysis frame to SQL as a temporary view, so ``spark.sql`` can query it by ``name``."""
+    frame = facts(spark, folder)
+    frame.createOrReplaceTempView(name)
+    return frame
+
+
 def canonical_brand(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw maker name of the stored table, the name it is reported under, and its rows."""
     return enrich.brand_mapping(tables.stored_facts(spark, folder), tables.maker_aliases(spark, folder))

@@ -101,6 +101,32 @@ def convert_report(spark: SparkSession, folder: str, path: str | None = None, st
     return facts
 
 
+def report_titles(files: DataFrame) -> DataFrame:
+    """(path, title) of every readable report workbook: cell A1 as text."""
+    return workbooks.decode_reports(workbooks.report_files_only(files)).filter(F.col("readable")).select(
+        "path", "title")
+
+
+def union_reports(*raws: DataFrame) -> DataFrame:
+    """Stack fact tables of separate report sets, keeping duplicates."""
+    result = raws[0].select(*reshape.RAW_COLUMNS)
+    for more in raws[1:]:
+        result = result.unionByName(more.select(*reshape.RAW_COLUMNS))
+    return result
+
+
+def write_csv_per_report(files: DataFrame, root: str) -> None:
+    """Write each report's facts as its own CSV folder under ``root``, named ``<file stem>_tabular``.
+
+    One partitioned write: the file stem is the partition column, so every
+    report's rows land in their own folder without a per-file loop.
+    """
+    facts = reshape.unpivot_facts(files, keep=["path"])
+    stem = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.xlsx$", "")
+    storage.write_csv(facts.withColumn("report", F.concat(stem, F.lit("_tabular"))).drop("path"), root,
+                      partition_by=["report"])
+
+
 def tabular_csv_path(report_path: str) -> str:
     """The CSV written next to a report: its name with '.xlsx' replaced by '_tabular.csv'."""
     return report_path.replace(".xlsx", "_tabular.csv")

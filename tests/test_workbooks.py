@@ -169,3 +169,28 @@ def test_binary_file_scan(spark, scratch):
     assert [r["path"].rsplit("/", 1)[-1] for r in scanned.collect()] == ["a.xlsx"]
     facts = reshape.unpivot_facts(ingest.decoded_files(scanned, "Norvana"))
     assert facts.count() == 6
+
+
+def test_csv_per_report_and_titles(spark, scratch):
+    from regmarket import schemas
+    from regmarket.sources import storage
+    other = dict(SAMPLE)
+    other["A1"] = TITLE.replace("FEB", "MAR")
+    files = listing(spark, [("file:/in/a.xlsx", build_workbook(SAMPLE)), ("file:/in/b.xlsx", build_workbook(other)),
+                            ("file:/in/z.xlsx", b"")])
+    ingest.write_csv_per_report(ingest.decoded_files(files, "Norvana"), f"{scratch}/per")
+    from pyspark.sql.types import StringType, StructField, StructType
+    back = storage.read_csv(spark, f"{scratch}/per", StructType(schemas.RAW.fields + [StructField("report", StringType())]))
+    assert {r["report"]: 0 for r in back.collect()}.keys() == {"a_tabular", "b_tabular"}
+    assert back.count() == 12
+    titles = {r["path"]: r["title"] for r in ingest.report_titles(files).collect()}
+    assert titles == {"file:/in/a.xlsx": TITLE, "file:/in/b.xlsx": other["A1"]}
+    raw = reshape.unpivot_facts(ingest.decoded_files(files, "Norvana"))
+    assert ingest.union_reports(raw, raw).count() == 24
+
+
+def test_sql_view(spark, data_root):
+    from regmarket.plans import dashboard as plans
+    plans.register_sql_view(spark, f"{data_root}/sf0.01", "facts_view")
+    total = spark.sql("SELECT SUM(Count) AS t FROM facts_view").first()["t"]
+    assert total == plans.kpi_total(spark, f"{data_root}/sf0.01").first()[0]
