@@ -22,9 +22,11 @@ def dedup_registrations(feed: DataFrame) -> DataFrame:
     """One current record per registration: the one received last.
 
     Re-sent copies are identical, and a correction arrives later, so the
-    greatest ``received_at`` wins. ``max`` over a struct led by
-    ``received_at`` picks that record in one aggregation (ties between
-    identical copies give the same row).
+    greatest ``received_at`` wins; ties between records that differ are broken
+    field by field, greatest first with NULL lowest. ``max`` over a struct led
+    by ``received_at`` does this in one aggregation whose partial step runs in
+    every task before the shuffle, so a registration re-sent very many times
+    still reaches the shuffle as one row per task.
     """
     rest = [c for c in FEED_COLUMNS if c not in ("reg_id", "received_at")]
     latest = F.max(F.struct("received_at", *rest)).alias("_r")

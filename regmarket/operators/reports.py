@@ -8,7 +8,7 @@ per title, and a title has only a handful of copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regmarket import defaults
@@ -41,12 +41,23 @@ def latest_report_files(files: DataFrame) -> DataFrame:
     ).select("title", "path", "copies", "differs"))
 
 
+def _title_keys(ok: DataFrame) -> DataFrame:
+    """Per title: the earliest and the latest copy's (modification_time, path), and the copy count."""
+    return ok.groupBy(F.col("title").alias("_title")).agg(
+        F.min(_latest_key()).alias("_first"), F.max(_latest_key()).alias("_last"),
+        F.count(F.lit(1)).alias("_copies"))
+
+
 def latest_files_only(files: DataFrame) -> DataFrame:
-    """The usable files that are the latest copy of their title (rows of other copies dropped)."""
+    """The usable files that are the latest copy of their title (rows of other copies dropped).
+
+    The latest copy per title is an aggregation joined back on the title, so
+    a title with very many copies is split by the skew handling of the join.
+    """
     ok = usable(files).filter(F.col("title").isNotNull())
-    window = Window.partitionBy("title")
-    return (ok.withColumn("_latest", F.max(_latest_key()).over(window))
-            .filter(F.col("_latest") == _latest_key()).drop("_latest"))
+    keys = _title_keys(ok)
+    joined = ok.join(keys, ok["title"] == keys["_title"], "inner")
+    return joined.filter(F.col("_last") == _latest_key()).select(*ok.columns)
 
 
 def report_revisions(files: DataFrame) -> DataFrame:
@@ -57,11 +68,8 @@ def report_revisions(files: DataFrame) -> DataFrame:
     copy; one row per pair whose sums differ, absence counting as 0.
     """
     ok = usable(files).filter(F.col("title").isNotNull())
-    window = Window.partitionBy("title")
-    marked = (ok.withColumn("_first", F.min(_latest_key()).over(window))
-              .withColumn("_last", F.max(_latest_key()).over(window))
-              .withColumn("_copies", F.count(F.lit(1)).over(window))
-              .filter(F.col("_copies") >= 2)
+    keys = _title_keys(ok).filter(F.col("_copies") >= 2)
+    marked = (ok.join(keys, ok["title"] == keys["_title"], "inner")
               .withColumn("_is_first", F.col("_first") == _latest_key())
               .withColumn("_is_last", F.col("_last") == _latest_key())
               .filter(F.col("_is_first") | F.col("_is_last")))

@@ -9,11 +9,8 @@ applies the same rules. This is the reference result the streaming jobs in
 backfill of the feed is run.
 
 The running maximum over the whole feed is computed without gathering the
-feed in one task: records are grouped by arrival hour; a small table of
-per-hour maxima gives each hour the maximum of all earlier hours (one row per
-hour, so its single-partition window is bounded by the feed's time span, not
-its volume), and a window partitioned by hour adds the running maximum inside
-the hour.
+feed, or any busy stretch of it, in one task: see
+:func:`with_arrival_watermark`.
 """
 
 from __future__ import annotations
@@ -33,21 +30,30 @@ def _micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
-def with_arrival_watermark(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Add ``_seen_max``: the greatest ``registered_at`` among records received strictly earlier.
+def with_arrival_watermark(feed: DataFrame) -> DataFrame:
+    """Add ``_arrival`` (microseconds) and ``_seen_max``: the greatest ``registered_at`` among
+    records received strictly earlier (NULL for records with nothing received before them).
 
-    NULL for records with nothing received before them.
+    The feed is first reduced to one row per distinct arrival instant (a
+    partial aggregation, so records arriving together collapse in every task).
+    Those rows are range-partitioned by arrival, which splits them evenly
+    however bursty the feed; each partition's maximum is combined with the
+    maxima of all earlier partitions (one small row per partition) and with a
+    running maximum inside the partition. The result joins back to the records
+    on the arrival instant.
     """
-    rows = feed.withColumn("_arrival", _micros(F.col("received_at"))) \
-               .withColumn("_bucket", F.floor(F.col("_arrival") / F.lit(bucket_seconds * 1_000_000)))
-    per_bucket = rows.groupBy("_bucket").agg(F.max("registered_at").alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
-    inside = Window.partitionBy("_bucket").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
-    within = rows.withColumn("_within", F.max("registered_at").over(inside))
-    joined = within.join(prefix, "_bucket", "left")
-    seen = F.greatest(F.col("_before_bucket"), F.col("_within"))
-    return joined.withColumn("_seen_max", seen).drop("_bucket", "_before_bucket", "_within")
+    rows = feed.withColumn("_arrival", _micros(F.col("received_at")))
+    arrivals = rows.groupBy("_arrival").agg(F.max("registered_at").alias("_mx"))
+    ordered = (arrivals.orderBy("_arrival").withColumn("_id", F.monotonically_increasing_id())
+               .withColumn("_part", F.shiftright("_id", 33)))
+    per_part = ordered.groupBy("_part").agg(F.max("_mx").alias("_part_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_part.select("_part", F.max("_part_max").over(earlier).alias("_before_part"))
+    inside = Window.partitionBy("_part").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
+    seen = (ordered.withColumn("_within", F.max("_mx").over(inside))
+            .join(F.broadcast(before), "_part", "left")
+            .select("_arrival", F.greatest("_before_part", "_within").alias("_seen_max")))
+    return rows.join(seen, "_arrival", "left")
 
 
 def office_month_counts(feed: DataFrame, delay_days: int = 7, ev_fuels=defaults.EV_FUELS) -> DataFrame:
@@ -62,7 +68,7 @@ def office_month_counts(feed: DataFrame, delay_days: int = 7, ev_fuels=defaults.
     limit = F.col("_seen_max") - F.make_interval(days=F.lit(delay_days))
     on_time = marked.filter(F.col("_seen_max").isNull() | (F.col("registered_at") >= limit))
     first = (on_time.groupBy("reg_id")
-             .agg(F.min(F.struct("_arrival", "registered_at", "office_code", "fuel", "received_at")).alias("_f"))
+             .agg(F.min(F.struct("_arrival", "registered_at", "office_code", "fuel")).alias("_f"))
              .select("_f.office_code", "_f.registered_at", "_f.fuel"))
     return (first.groupBy("office_code", month_start(F.col("registered_at")).alias("month_start"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("registrations"),
@@ -82,6 +88,8 @@ def forwarded_records(feed: DataFrame, retention_days: int = 30) -> DataFrame:
     received before, minus ``retention_days``), and forwarded again once it
     has expired. Identical rows count as one.
     """
+    # Identical rows collapse in a partial aggregation before any shuffle, so
+    # a registration sent very many times costs one row per task.
     unique = feed.select(*FEED_COLUMNS).distinct()
     marked = with_arrival_watermark(unique)
     order = Window.partitionBy("reg_id").orderBy("_arrival", *[F.col(c).asc_nulls_first() for c in FEED_COLUMNS])

@@ -87,12 +87,12 @@ def test_stream_dedup_replay_matches_brute_force(spark, seed):
     assert got == brute_stream_dedup(rows)
 
 
-def test_small_buckets_give_the_same_watermark(spark):
+def test_watermark_matches_brute_force_with_many_partitions(spark):
     rows = make_feed(5)
-    feed = spark.createDataFrame(rows, schemas.REGISTRATIONS)
-    a = {r["reg_id"]: r["_seen_max"] for r in feed_replay.with_arrival_watermark(feed, 60).collect()}
-    b = {r["reg_id"]: r["_seen_max"] for r in feed_replay.with_arrival_watermark(feed, 86400 * 30).collect()}
-    assert a == b
+    feed = spark.createDataFrame(rows, schemas.REGISTRATIONS).repartition(9)
+    expected = dict(zip(((r[0], r[2]) for r in rows), seen_max(rows)))
+    got = {(r["reg_id"], r["received_at"]): r["_seen_max"] for r in feed_replay.with_arrival_watermark(feed).collect()}
+    assert got == expected
 
 
 def test_dedup_keeps_latest_record(spark):
