@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmarket import defaults
-from regmarket.functions import calendar_parts, try_share
+from regmarket.functions import calendar_parts
 
 
 def _total(name: str = "total_vehicles") -> Column:

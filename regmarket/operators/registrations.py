@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmarket import defaults
-from regmarket.functions import fuel_class, is_ev, month_start, normalise_name, try_share
+from regmarket.functions import fuel_class, month_start, normalise_name, try_share
 
 FEED_COLUMNS = ["reg_id", "registered_at", "received_at", "office_code", "state",
                 "vehicle_class", "maker", "fuel"]
@@ -148,6 +148,3 @@ def maker_fuel_crosstab(records: DataFrame, state: str, fuels: list[str],
     total = sum((F.col(f"`{f}`") for f in fuels), F.lit(0))
     return wide.withColumn("TOTAL", total.cast("bigint")).orderBy("office_code", "year", "month", "maker")
 
-
-def ev_flag(fuel_col: str = "fuel", ev_fuels=defaults.EV_FUELS):
-    return is_ev(F.col(fuel_col), ev_fuels)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from regmarket import defaults
 from regmarket.functions import clean_header, coerce_count, office_from_title, period_from_title
@@ -120,5 +120,3 @@ def crosstab_to_raw(wide: DataFrame, id_cols: list[str], fuel_cols: list[str]) -
     long = typed.unpivot(id_cols, fuel_cols, "fuel", "count")
     return long.filter(F.col("count") > 0)
 
-
-FACTS_ARRAY_TYPE = ArrayType(FACT_ITEM)

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from regmarket import defaults, schemas
 
 _REL_OFFICE_DOCUMENT = "/officeDocument"
-_REL_WORKSHEET = "/worksheet"
 _REL_SHARED_STRINGS = "/sharedStrings"
 _CELL_REF = re.compile(r"([A-Za-z]+)(\d+)")
 
