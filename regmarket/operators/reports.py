@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from regmarket import defaults
 from regmarket.functions import (clean_header, file_name_from_title, is_ev, last_path_segment,
                                  month_number_loose)
+from regmarket.functions.dates import date_from_parts, month_number, year_number
+from regmarket.operators import registrations as reg
+from regmarket.operators import reshape
 from regmarket.operators.reshape import fuel_positions
 
 
@@ -167,3 +170,45 @@ def office_report_completeness(manifest: DataFrame, files: DataFrame) -> DataFra
         F.count_if(F.col("_received").isNotNull()).cast("bigint").alias("received"))
         .withColumn("complete", F.col("received").cast("double") / F.col("expected").cast("double"))
         .orderBy("office_code"))
+
+
+RECONCILE_KEYS = ["office_code", "year", "month", "maker", "fuel"]
+
+
+def reconcile_with_records(files: DataFrame, offices: DataFrame, records: DataFrame, state: str,
+                           first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
+    """Report counts against counts rebuilt from registration records, per office, month, maker and fuel.
+
+    Report side: the facts of the latest copy of each title, with a date from
+    their month and year, matched to an office code by exact office label;
+    rows without a date or an office are left out. Record side: ``records``
+    (current records) of the state's car classes with a fuel. Both sides are
+    summed to one row per key before a full outer join; months ``first`` to
+    ``last`` (inclusive, as (year, month)) are compared and only keys whose
+    sums differ are kept, a missing side counting 0.
+    """
+    report_rows = reshape.unpivot_facts(latest_files_only(files))
+    labels = offices.select(F.col("office_label").alias("rto"), "office_code")
+    dated = (report_rows.select("rto", "brand", "fuel", "count",
+                                date_from_parts(year_number("year"), month_number("month")).alias("_date"))
+             .filter(F.col("_date").isNotNull())
+             .join(labels, "rto", "inner"))
+    report_side = (dated.groupBy("office_code", F.year("_date").cast("int").alias("year"),
+                                 F.month("_date").cast("int").alias("month"), F.col("brand").alias("maker"), "fuel")
+                   .agg(F.sum("count").cast("bigint").alias("report_count")))
+    record_side = reg.maker_fuel_counts(records, state).withColumnRenamed("registrations", "record_count")
+    period = F.col("year") * 12 + F.col("month")
+    in_range = (period >= first[0] * 12 + first[1]) & (period <= last[0] * 12 + last[1])
+    r = report_side.filter(in_range).alias("r")
+    c = record_side.filter(in_range).alias("c")
+    cond = None
+    for k in RECONCILE_KEYS:
+        part = F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}"))
+        cond = part if cond is None else cond & part
+    joined = r.join(c, cond, "full_outer")
+    out = joined.select(*[F.coalesce(F.col(f"r.{k}"), F.col(f"c.{k}")).alias(k) for k in RECONCILE_KEYS],
+                        F.coalesce(F.col("r.report_count"), F.lit(0)).cast("bigint").alias("report_count"),
+                        F.coalesce(F.col("c.record_count"), F.lit(0)).cast("bigint").alias("record_count"))
+    return (out.filter(F.col("report_count") != F.col("record_count"))
+            .withColumn("diff", F.col("report_count") - F.col("record_count"))
+            .orderBy(*RECONCILE_KEYS))

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regmarket.functions.dates import date_from_parts, month_number, year_number
 from regmarket.operators import registrations as reg
 from regmarket.operators import reports, reshape
 from regmarket.plans import settings
@@ -171,42 +170,10 @@ def office_report_completeness(spark: SparkSession, folder: str, state: str = se
 
 def report_registration_reconciliation(spark: SparkSession, folder: str, state: str = settings.STATE,
                                        first=settings.RECONCILE_FROM, last=settings.RECONCILE_TO) -> DataFrame:
-    """Report counts against counts rebuilt from the registration records, differences only.
-
-    Report side: facts of the latest copy of each title, dated and matched to
-    an office code by exact label. Record side: current records of the
-    state's car classes. Both are summed per (office, year, month, maker,
-    fuel) before a full outer join, so the join sees one row per key.
-    """
-    files = report_files(spark, folder, state)
-    latest = reports.latest_files_only(files)
-    report_rows = reshape.unpivot_facts(latest)
-    offices = tables.offices(spark, folder).select(F.col("office_label").alias("rto"), "office_code")
-    dated = (report_rows.select("rto", "brand", "fuel", "count",
-                                date_from_parts(year_number("year"), month_number("month")).alias("_date"))
-             .filter(F.col("_date").isNotNull())
-             .join(offices, "rto", "inner"))
-    report_side = (dated.groupBy("office_code", F.year("_date").cast("int").alias("year"),
-                                 F.month("_date").cast("int").alias("month"), F.col("brand").alias("maker"), "fuel")
-                   .agg(F.sum("count").cast("bigint").alias("report_count")))
-    record_side = reg.maker_fuel_counts(reg.dedup_registrations(tables.registrations(spark, folder)), state) \
-        .withColumnRenamed("registrations", "record_count")
-    keys = ["office_code", "year", "month", "maker", "fuel"]
-    in_range = ((F.col("year") * 12 + F.col("month")) >= first[0] * 12 + first[1]) & \
-               ((F.col("year") * 12 + F.col("month")) <= last[0] * 12 + last[1])
-    r = report_side.filter(in_range).alias("r")
-    c = record_side.filter(in_range).alias("c")
-    cond = None
-    for k in keys:
-        part = F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}"))
-        cond = part if cond is None else cond & part
-    joined = r.join(c, cond, "full_outer")
-    out = joined.select(*[F.coalesce(F.col(f"r.{k}"), F.col(f"c.{k}")).alias(k) for k in keys],
-                        F.coalesce(F.col("r.report_count"), F.lit(0)).cast("bigint").alias("report_count"),
-                        F.coalesce(F.col("c.record_count"), F.lit(0)).cast("bigint").alias("record_count"))
-    return (out.filter(F.col("report_count") != F.col("record_count"))
-            .withColumn("diff", F.col("report_count") - F.col("record_count"))
-            .orderBy(*keys))
+    """Report counts against counts rebuilt from the registration records, differences only."""
+    return reports.reconcile_with_records(report_files(spark, folder, state), tables.offices(spark, folder),
+                                          reg.dedup_registrations(tables.registrations(spark, folder)), state,
+                                          first, last)
 
 
 def maker_fuel_crosstab(spark: SparkSession, folder: str, state: str = settings.STATE, fuels=None) -> DataFrame:
