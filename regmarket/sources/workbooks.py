@@ -228,29 +228,39 @@ def decode_workbook(content: bytes | None):
 _SHEET_ROW_TYPE = pa.struct([pa.field("row_no", pa.int32()), pa.field("cells", pa.list_(pa.string()))])
 
 
+_FILES_PER_OUTPUT_BATCH = 256
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contents = batch.column("content").to_pylist()
-        readable, errors, titles, headers, rows = [], [], [], [], []
-        for content in contents:
-            ok, error, title, header, body = decode_workbook(content)
-            readable.append(ok)
-            errors.append(error)
-            titles.append(title)
-            headers.append(header)
-            rows.append(None if body is None else [{"row_no": r, "cells": c} for r, c in body])
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("path"),
-                batch.column("modification_time"),
-                pa.array(readable, pa.bool_()),
-                pa.array(errors, pa.string()),
-                pa.array(titles, pa.string()),
-                pa.array(headers, pa.list_(pa.string())),
-                pa.array(rows, pa.list_(_SHEET_ROW_TYPE)),
-            ],
-            names=[f.name for f in schemas.SHEETS.fields],
-        )
+    """Decode each incoming Arrow batch, emitting at most ``_FILES_PER_OUTPUT_BATCH`` files per output batch.
+
+    Input batches are capped in bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``;
+    slicing bounds the decoded output the same way however large the workbooks are.
+    """
+    names = [f.name for f in schemas.SHEETS.fields]
+    for whole in batches:
+        for start in range(0, whole.num_rows, _FILES_PER_OUTPUT_BATCH):
+            batch = whole.slice(start, _FILES_PER_OUTPUT_BATCH)
+            readable, errors, titles, headers, rows = [], [], [], [], []
+            for content in batch.column("content").to_pylist():
+                ok, error, title, header, body = decode_workbook(content)
+                readable.append(ok)
+                errors.append(error)
+                titles.append(title)
+                headers.append(header)
+                rows.append(None if body is None else [{"row_no": r, "cells": c} for r, c in body])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("path"),
+                    batch.column("modification_time"),
+                    pa.array(readable, pa.bool_()),
+                    pa.array(errors, pa.string()),
+                    pa.array(titles, pa.string()),
+                    pa.array(headers, pa.list_(pa.string())),
+                    pa.array(rows, pa.list_(_SHEET_ROW_TYPE)),
+                ],
+                names=names,
+            )
 
 
 def report_files_only(files: DataFrame, suffix: str = ".xlsx") -> DataFrame:
