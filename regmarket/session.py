@@ -47,7 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster an unset value is an error, since a machine-local folder would not
     be visible to other executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get(_CHECKPOINT_KEY, None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running regmarket jobs")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -288,12 +288,22 @@ def decode_reports(files: DataFrame, min_partitions: int | None = None) -> DataF
         F.col("modification_time").cast("timestamp_ntz").alias("modification_time"),
         "content",
     )
-    wanted = min_partitions or files.sparkSession.sparkContext.defaultParallelism
-    if listing.rdd.getNumPartitions() < wanted:
-        listing = listing.repartition(wanted)
+    if not files.isStreaming:
+        splits, parallelism = _splits_and_parallelism(listing)
+        wanted = min_partitions or parallelism
+        if splits is not None and wanted and splits < wanted:
+            listing = listing.repartition(wanted)
     return listing.mapInArrow(_decode_batches, schemas.SHEETS)
 
 
+def _splits_and_parallelism(df: DataFrame) -> tuple[int | None, int | None]:
+    """Input splits of a plan and the cluster's parallelism; (None, None) where the session exposes neither."""
+    try:
+        return df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return None, None
+
+
 def scan_report_folder(spark: SparkSession, folders: str | list[str], glob: str = "*.xlsx",
                        recursive: bool = False) -> DataFrame:
     """List the report files of one or more landing folders as a binary-file scan.
