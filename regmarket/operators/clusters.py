@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmarket.functions import strip_unicode
+from regmarket.session import checkpoint_root
 
 OTHER = "(other)"
 
@@ -53,6 +54,7 @@ def cluster_offices(features: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     (a few dozen), and each office's vector is built from its own rows, so no
     office-by-feature table is pivoted on the driver.
     """
+    checkpoint_root(features.sparkSession)
     names = features.select("feature").distinct()
     index = names.withColumn("_i", F.dense_rank().over(Window.orderBy("feature")) - 1)
     width = names.count()
@@ -62,9 +64,13 @@ def cluster_offices(features: DataFrame, k: int = 4, seed: int = 7, max_iter: in
                         lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)))
     vectors = per_office.select("rto", array_to_vector(dense).alias("features")).cache()
     offices = vectors.count()
-    model = KMeans(k=max(1, min(k, offices)), seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(vectors)
-    clustered = model.transform(vectors).select("rto", F.col("cluster").cast("int").alias("cluster"))
+    if offices < 2 or k < 2:
+        clustered = vectors.select("rto", F.lit(0).alias("cluster"))
+    else:
+        model = KMeans(k=min(k, offices), seed=seed, maxIter=max_iter, featuresCol="features",
+                       predictionCol="cluster").fit(vectors)
+        clustered = model.transform(vectors).select("rto", F.col("cluster").cast("int").alias("cluster"))
+    clustered = clustered.checkpoint(eager=True)
     vectors.unpersist()
     return clustered
 

@@ -72,3 +72,9 @@ def test_refresh_tables_equal_direct_queries(spark, scratch):
               "top_brands_with_others": d.top_brands_with_others(facts, 6)}
     for name, df in direct.items():
         assert normalise(spark.read.parquet(published[name]).collect()) == normalise(df.collect()), name
+
+
+def test_single_office_forms_one_cluster(spark):
+    stored = spark.createDataFrame([("t", "R", "A", "PETROL", 5, "JAN", "2026", "b")], schemas.STORED)
+    facts = spark.createDataFrame([("R", "A", "ICE", 5, "JAN", "2026", dt.date(2026, 1, 1), "JAN-26")], schemas.FACTS)
+    assert [(r["rto"], r["cluster"]) for r in clusters.office_fuel_mix_clusters(stored, facts).collect()] == [("R", 0)]

@@ -194,3 +194,21 @@ def test_sql_view(spark, data_root):
     plans.register_sql_view(spark, f"{data_root}/sf0.01", "facts_view")
     total = spark.sql("SELECT SUM(Count) AS t FROM facts_view").first()["t"]
     assert total == plans.kpi_total(spark, f"{data_root}/sf0.01").first()[0]
+
+
+def test_convert_one_named_report(spark, data_root, scratch):
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+    folder = f"{data_root}/sf0.01"
+    paths = [r["path"] for r in pq.read_table(f"{folder}/report_files.parquet", columns=["path", "length"]).to_pylist()]
+    empty = [r["path"] for r in pq.read_table(f"{folder}/report_files.parquet", columns=["path", "length"]).to_pylist()
+             if r["length"] == 0]
+    good = sorted(p for p in paths if p.endswith(".xlsx") and p not in empty)[0]
+    facts = ingest.convert_report(spark, folder, good, output_csv=f"{scratch}/one_tabular.csv")
+    decoded = ingest.decoded_files(ingest.tables.report_files(spark, folder).filter(F.col("path") == good), "Norvana")
+    assert sorted(map(tuple, facts.collect())) == sorted(map(tuple, reshape.unpivot_facts(decoded).collect()))
+    assert facts.count() > 0
+    with pytest.raises(ValueError, match="not found"):
+        ingest.convert_report(spark, folder, "file:/nowhere/none.xlsx")
+    with pytest.raises(ValueError, match="could not be converted"):
+        ingest.convert_report(spark, folder, empty[0])
