@@ -89,3 +89,30 @@ def forecast_next_month(history: DataFrame, window: int = 12) -> DataFrame:
                           registrations.alias("forecast_registrations"), ev.alias("forecast_ev"))
             .withColumn("forecast_ev_share", F.try_divide(F.col("forecast_ev"), F.col("forecast_registrations")))
             .orderBy("office_code"))
+
+
+def backtest_last_month(history: DataFrame, window: int = 12) -> DataFrame:
+    """Held-out check of the forecast: each office's last month forecast from the months before it.
+
+    Returns the actual value, the forecast, and a naive forecast (the month
+    before's value) with their absolute errors, per office, for registrations.
+    """
+    office = Window.partitionBy("office_code")
+    marked = history.withColumn("_last", F.max("month").over(office))
+    held_out = marked.filter(F.col("month") == F.col("_last")).select(
+        "office_code", F.col("month").alias("held_out_month"), F.col("registrations").alias("actual"))
+    before = marked.filter(F.col("month") < F.col("_last")).drop("_last")
+    naive = before.groupBy("office_code").agg(F.max_by("registrations", "month").alias("naive"))
+    # The line is evaluated at the held-out month itself, which may lie after a gap.
+    fitted = (before.withColumn("x", months_since(F.col("month"), 2000, 1).cast("double"))
+              .withColumn("_recent_last", F.max("x").over(office))
+              .filter(F.col("x") > F.col("_recent_last") - window)
+              .groupBy("office_code").agg(F.regr_slope("registrations", "x").alias("_slope"),
+                                         F.regr_intercept("registrations", "x").alias("_intercept")))
+    joined = held_out.join(fitted, "office_code", "inner").join(naive, "office_code", "inner")
+    x_held = months_since(F.col("held_out_month"), 2000, 1).cast("double")
+    at_month = F.greatest(F.coalesce(F.col("_intercept") + F.col("_slope") * x_held, F.col("naive")), F.lit(0.0))
+    return (joined.select("office_code", "held_out_month", "actual", at_month.alias("forecast"), "naive")
+            .withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")))
+            .withColumn("naive_abs_error", F.abs(F.col("naive") - F.col("actual")))
+            .orderBy("office_code"))

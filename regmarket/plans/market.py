@@ -18,6 +18,13 @@ def forecast_office_registrations(spark: SparkSession, folder: str, state: str =
     return forecast.forecast_next_month(history, window)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, state: str = settings.STATE, window: int = 12) -> DataFrame:
+    """Each office's last month forecast from the months before it, against the actual and a naive forecast."""
+    history = forecast.combined_history(dashboard.facts(spark, folder),
+                                        reg.dedup_registrations(tables.registrations(spark, folder)), state)
+    return forecast.backtest_last_month(history, window)
+
+
 def office_fuel_mix_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Offices grouped by their fuel-label and maker mixes."""
     return clusters.office_fuel_mix_clusters(tables.stored_facts(spark, folder), dashboard.facts(spark, folder), k, seed)

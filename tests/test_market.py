@@ -78,3 +78,14 @@ def test_single_office_forms_one_cluster(spark):
     stored = spark.createDataFrame([("t", "R", "A", "PETROL", 5, "JAN", "2026", "b")], schemas.STORED)
     facts = spark.createDataFrame([("R", "A", "ICE", 5, "JAN", "2026", dt.date(2026, 1, 1), "JAN-26")], schemas.FACTS)
     assert [(r["rto"], r["cluster"]) for r in clusters.office_fuel_mix_clusters(stored, facts).collect()] == [("R", 0)]
+
+
+def test_backtest_holds_out_the_last_month(spark):
+    # Made-up histories: a straight line (the fit is exact) and a flat series with a jump at the end.
+    rows = [("NV1", dt.date(2025, m, 1), 50.0 + 10 * m, 0.0) for m in range(1, 8)]
+    rows += [("NV2", dt.date(2025, m, 1), 100.0, 0.0) for m in range(1, 7)] + [("NV2", dt.date(2025, 9, 1), 160.0, 0.0)]
+    history = spark.createDataFrame(rows, "office_code string, month date, registrations double, ev double")
+    got = {r["office_code"]: r for r in forecast.backtest_last_month(history).collect()}
+    assert got["NV1"]["held_out_month"] == dt.date(2025, 7, 1) and got["NV1"]["actual"] == 120.0
+    assert got["NV1"]["abs_error"] == pytest.approx(0.0, abs=1e-6) and got["NV1"]["naive_abs_error"] == 10.0
+    assert got["NV2"]["forecast"] == pytest.approx(100.0) and got["NV2"]["abs_error"] == pytest.approx(60.0)
