@@ -1,10 +1,10 @@
 """Next-month forecasts of registrations per office from its monthly history.
 
-The history of an office joins two sources on the office code: the monthly
-totals of the stored report facts (the office code is the suffix of the
-office label) and the monthly counts of the registration feed restricted to
-the report's scope (one state, the car classes). Where both cover a month the
-feed wins, as it is built from individual records.
+The history of an office comes from one of two sources, matched on the office
+code: the monthly counts of the registration feed restricted to the report's
+scope (one state, the car classes) when the feed covers the office, otherwise
+the monthly totals of the stored report facts (the office code is the suffix
+of the office label).
 
 The forecast is an ordinary least-squares line through the office's last
 ``window`` months of history (by calendar month index, so missing months are
@@ -53,11 +53,16 @@ def feed_history(records: DataFrame, state: str, classes=defaults.CAR_CLASSES, e
 
 
 def combined_history(facts: DataFrame, records: DataFrame, state: str) -> DataFrame:
-    """One row per office and month, the feed preferred where both sources have the month."""
+    """One row per office and month, each office's series from a single source.
+
+    The feed is used for every office it covers, the reports for the others:
+    the two count different things (records against report cells), and
+    splicing them would put a step inside the fitted window.
+    """
     both = report_history(facts).unionByName(feed_history(records, state))
-    best = F.max_by(F.struct("registrations", "ev"), "_priority")
-    return (both.groupBy("office_code", "month").agg(best.alias("_v"))
-            .select("office_code", "month", "_v.registrations", "_v.ev"))
+    source = both.groupBy("office_code").agg(F.max("_priority").alias("_source"))
+    return (both.join(source, "office_code").filter(F.col("_priority") == F.col("_source"))
+            .select("office_code", "month", "registrations", "ev"))
 
 
 def forecast_next_month(history: DataFrame, window: int = 12) -> DataFrame:
