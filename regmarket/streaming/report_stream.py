@@ -1,10 +1,11 @@
 """Report ingest as a Structured Streaming job.
 
-The landing area is watched as a stream of report-file listings: each new
-Parquet file in the listing folder holds rows shaped like a binary-file scan
-(path, modification_time, length, content). Every micro-batch is decoded and
-reshaped by the same batch code, then written to the stored table and to a
-side table of failed files. Both writes replace the micro-batch's own
+The landing area is watched either as the workbooks themselves (a binary-file
+stream over the landing folders) or as a stream of report-file listings,
+where each new Parquet file in the listing folder holds rows shaped like a
+binary-file scan (path, modification_time, length, content). Every
+micro-batch is decoded and reshaped by the same batch code, then written to
+the stored table and to a side table of failed files. Both writes replace the micro-batch's own
 partition (``epoch``), so a micro-batch replayed after a restart rewrites its
 rows instead of adding them again; together with the checkpointed source log
 each listing row is counted exactly once.
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from regmarket import schemas
 from regmarket.operators import reshape
@@ -49,12 +51,42 @@ def start_report_stream(spark: SparkSession, listing_folder: str, store: ReportS
                         state: str = settings.STATE, available_now: bool = True,
                         max_files_per_trigger: int | None = None,
                         processing_time: str = "1 minute") -> StreamingQuery:
-    """Start the stream; with ``available_now`` it processes what has landed and stops."""
+    """Stream a folder of listing files (Parquet rows shaped like a binary-file scan)."""
     reader = spark.readStream.schema(schemas.REPORT_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    listings = reader.parquet(listing_folder)
+    return _start(reader.parquet(listing_folder), store, state, available_now, processing_time)
 
+
+BINARY_FILE_SCHEMA = StructType([
+    StructField("path", StringType(), False),
+    StructField("modificationTime", TimestampType(), False),
+    StructField("length", LongType(), False),
+    StructField("content", BinaryType(), True),
+])
+
+
+def start_landing_stream(spark: SparkSession, landing_folder: str, store: ReportStreamStore,
+                         state: str = settings.STATE, glob: str = "*.xlsx", recursive: bool = True,
+                         available_now: bool = True, max_files_per_trigger: int | None = None,
+                         processing_time: str = "1 minute") -> StreamingQuery:
+    """Stream the workbooks themselves as they land in a folder (binary-file source).
+
+    The source tracks the files it has read in the checkpoint; it matches
+    ``glob`` case-sensitively and, like the batch binary-file source, returns
+    no row for a zero-byte file.
+    """
+    reader = (spark.readStream.schema(BINARY_FILE_SCHEMA).format("binaryFile").option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", str(recursive).lower()))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(landing_folder).select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
+    return _start(files, store, state, available_now, processing_time)
+
+
+def _start(listings: DataFrame, store: ReportStreamStore, state: str, available_now: bool,
+           processing_time: str) -> StreamingQuery:
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         result = ingest.run_batch_transform(batch.sparkSession, batch, state,
                                             files_table=f"{store.decoded_path}/epoch={epoch_id}")

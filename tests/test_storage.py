@@ -103,3 +103,27 @@ def test_incremental_ingest_survives_a_stop(spark, scratch):
     assert got == [("FEB", "PETROL", 5, "r3"), ("FEB", "PURE EV", 2, "r3"), ("JAN", "PETROL", 3, "r1")]
     incremental.ingest_new_files(spark, _listing(spark, [a, b, b_rewritten]), store, "r5")
     assert store.committed_rows(spark).filter(F.col("batch_id") == "r5").count() == 2
+
+
+def test_landing_stream_of_workbooks(spark, scratch):
+    import os
+    from regmarket.plans import ingest
+    from regmarket.sources import workbooks
+    from regmarket.streaming import report_stream
+    land = f"{scratch}/land"
+    os.makedirs(f"{land}/2026")
+    store = report_stream.ReportStreamStore(f"{scratch}/facts", f"{scratch}/failed", f"{scratch}/decoded",
+                                            f"{scratch}/ckpt")
+    first = {"2026/a.xlsx": _report("X - NV1", "JAN", [[1, "K", 3, 1]]), "2026/b.xlsx": b"<html>expired</html>"}
+    later = {"2026/c.xlsx": _report("Y - NV2", "JAN", [[1, "K", 2, 0]]), "notes.txt": b"skip"}
+    for batch in (first, later):
+        for name, content in batch.items():
+            with open(f"{land}/{name}", "wb") as f:
+                f.write(content)
+        report_stream.start_landing_stream(spark, land, store).awaitTermination()
+    report_stream.start_landing_stream(spark, land, store).awaitTermination()
+    got = sorted((r["rto"], r["fuel"], r["count"]) for r in store.facts(spark).collect())
+    assert got == [("X - NV1", "PETROL", 3), ("X - NV1", "PURE EV", 1), ("Y - NV2", "PETROL", 2)]
+    assert [r["path"].rsplit("/", 1)[-1] for r in store.failures(spark).collect()] == ["b.xlsx"]
+    batch = ingest.decoded_files(workbooks.scan_report_folder(spark, land, recursive=True), "Norvana")
+    assert batch.count() == 3
