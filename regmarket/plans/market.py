@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regmarket.operators import clusters, forecast, quality
 from regmarket.operators import registrations as reg
 from regmarket.plans import dashboard, settings
+from regmarket.session import checkpoint_root
 from regmarket.sources import tables
 
 
@@ -19,10 +20,16 @@ def forecast_office_registrations(spark: SparkSession, folder: str, state: str =
 
 
 def forecast_backtest(spark: SparkSession, folder: str, state: str = settings.STATE, window: int = 12) -> DataFrame:
-    """Each office's last month forecast from the months before it, against the actual and a naive forecast."""
+    """Each office's last month forecast from the months before it, against the actual and a naive forecast.
+
+    The monthly history (one row per office and month) is used several times,
+    so it is checkpointed once instead of being recomputed from the facts and
+    the feed for each use.
+    """
+    checkpoint_root(spark)
     history = forecast.combined_history(dashboard.facts(spark, folder),
                                         reg.dedup_registrations(tables.registrations(spark, folder)), state)
-    return forecast.backtest_last_month(history, window)
+    return forecast.backtest_last_month(history.checkpoint(eager=True), window)
 
 
 def office_fuel_mix_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
