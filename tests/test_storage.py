@@ -127,3 +127,18 @@ def test_landing_stream_of_workbooks(spark, scratch):
     assert [r["path"].rsplit("/", 1)[-1] for r in store.failures(spark).collect()] == ["b.xlsx"]
     batch = ingest.decoded_files(workbooks.scan_report_folder(spark, land, recursive=True), "Norvana")
     assert batch.count() == 3
+
+
+def test_etl_run_writes_its_report_and_skips_empty_input(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1)
+    files = _listing(spark, [("file:/l/a.xlsx", t0, _report("X - NV1", "JAN", [[1, "K", 3, 0]])),
+                             ("file:/l/z.xlsx", t0, b"")])
+    result = stored.etl_run(spark, files, f"{scratch}/stored", "b1", run_report_path=f"{scratch}/run")
+    assert result.load.rows_inserted == 1
+    summary = spark.read.parquet(f"{scratch}/run/summary").first()
+    assert (summary["files_processed"], summary["files_with_errors"], summary["total_rows"],
+            summary["rows_appended"]) == (2, 1, 1, 1)
+    assert spark.read.parquet(f"{scratch}/run/failures").count() == 1
+    nothing = stored.etl_run(spark, _listing(spark, [("file:/l/z.xlsx", t0, b"")]), f"{scratch}/stored", "b2")
+    assert nothing.load.rows_inserted == 0
+    assert storage.read_parquet(spark, f"{scratch}/stored", schemas.STORED).count() == 1
