@@ -25,7 +25,8 @@ def decoded_files(files: DataFrame, state: str = settings.STATE) -> DataFrame:
     return reshape.file_facts(workbooks.decode_reports(workbooks.report_files_only(files)), state)
 
 
-def report_files(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+def decoded_reports(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+    """Every report workbook of the folder's listing decoded: one row per file with its facts array."""
     return decoded_files(tables.report_files(spark, folder), state)
 
 
@@ -68,11 +69,11 @@ def batch_transform(spark: SparkSession, folder: str, state: str = settings.STAT
 
 
 def report_failures(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reshape.failed_reports(report_files(spark, folder, state))
+    return reshape.failed_reports(decoded_reports(spark, folder, state))
 
 
 def ingest_summary(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reshape.ingest_summary(report_files(spark, folder, state))
+    return reshape.ingest_summary(decoded_reports(spark, folder, state))
 
 
 def convert_report(spark: SparkSession, folder: str, path: str | None = None, state: str = settings.STATE,
@@ -132,19 +133,19 @@ def tabular_csv_path(report_path: str) -> str:
 
 
 def latest_report_files(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reports.latest_report_files(report_files(spark, folder, state))
+    return reports.latest_report_files(decoded_reports(spark, folder, state))
 
 
 def report_revisions(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reports.report_revisions(report_files(spark, folder, state))
+    return reports.report_revisions(decoded_reports(spark, folder, state))
 
 
 def report_catalog(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reports.report_catalog(report_files(spark, folder, state))
+    return reports.report_catalog(decoded_reports(spark, folder, state))
 
 
 def fuel_label_inventory(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reports.fuel_label_inventory(report_files(spark, folder, state))
+    return reports.fuel_label_inventory(decoded_reports(spark, folder, state))
 
 
 def _manifest(spark: SparkSession, folder: str, state: str, months) -> DataFrame:
@@ -159,19 +160,19 @@ def report_manifest(spark: SparkSession, folder: str, state: str = settings.STAT
 
 def missing_reports(spark: SparkSession, folder: str, state: str = settings.STATE,
                     months=settings.REQUESTED_MONTHS) -> DataFrame:
-    return reports.missing_reports(_manifest(spark, folder, state, months), report_files(spark, folder, state))
+    return reports.missing_reports(_manifest(spark, folder, state, months), decoded_reports(spark, folder, state))
 
 
 def office_report_completeness(spark: SparkSession, folder: str, state: str = settings.STATE,
                                months=settings.REQUESTED_MONTHS) -> DataFrame:
     return reports.office_report_completeness(_manifest(spark, folder, state, months),
-                                              report_files(spark, folder, state))
+                                              decoded_reports(spark, folder, state))
 
 
 def report_registration_reconciliation(spark: SparkSession, folder: str, state: str = settings.STATE,
                                        first=settings.RECONCILE_FROM, last=settings.RECONCILE_TO) -> DataFrame:
     """Report counts against counts rebuilt from the registration records, differences only."""
-    return reports.reconcile_with_records(report_files(spark, folder, state), tables.offices(spark, folder),
+    return reports.reconcile_with_records(decoded_reports(spark, folder, state), tables.offices(spark, folder),
                                           reg.dedup_registrations(tables.registrations(spark, folder)), state,
                                           first, last)
 
