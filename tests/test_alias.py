@@ -43,3 +43,15 @@ def test_unmapped_makers(spark):
                                   "source string, name string, rows bigint")
     got = [tuple(r) for r in quality.unmapped_makers(names, aliases).collect()]
     assert got == [("loaded_facts", " k ltd ", "K LTD", 2), ("registrations", "K Ltd", "K LTD", 1)]
+
+
+def test_closure_on_random_alias_graphs(spark):
+    import random
+    for seed in range(4):
+        rnd = random.Random(seed)
+        names = [f"N{i}" for i in range(40)]
+        aliases = rnd.sample(names, 25)
+        pairs = [(a, rnd.choice(names)) for a in aliases]
+        df = spark.createDataFrame(pairs, "alias string, canonical string")
+        got = {r["alias"]: (r["final"], r["hops"]) for r in quality.alias_closure(df).collect()}
+        assert got == brute_closure(pairs), seed
