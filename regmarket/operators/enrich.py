@@ -21,10 +21,12 @@ def canonical_brand(rows: DataFrame, aliases: DataFrame, brand_col: str = "brand
     """Replace (or add as ``out_col``) the maker name by its canonical name.
 
     Exact, case- and space-sensitive match, one step only; names that are not
-    aliases pass through and NULL stays NULL. ``aliases`` has one row per
-    alias (columns ``alias``, ``canonical``).
+    aliases pass through and NULL stays NULL. ``aliases`` has columns
+    ``alias`` and ``canonical``.
     """
-    lookup = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical"))
+    # One row per alias (the smallest canonical name if an alias repeats), so
+    # the lookup can never multiply fact rows.
+    lookup = aliases.groupBy(F.col("alias").alias("_alias")).agg(F.min("canonical").alias("_canonical"))
     joined = rows.join(lookup, rows[brand_col] == lookup["_alias"], "left")
     target = out_col or brand_col
     mapped = F.coalesce(F.col("_canonical"), F.col(brand_col))

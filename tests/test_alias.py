@@ -55,3 +55,9 @@ def test_closure_on_random_alias_graphs(spark):
         df = spark.createDataFrame(pairs, "alias string, canonical string")
         got = {r["alias"]: (r["final"], r["hops"]) for r in quality.alias_closure(df).collect()}
         assert got == brute_closure(pairs), seed
+
+
+def test_repeated_alias_does_not_multiply_rows(spark):
+    aliases = spark.createDataFrame([("K LTD", "K"), ("K LTD", "KAY")], "alias string, canonical string")
+    rows = spark.createDataFrame([("K LTD",), ("Z",)], "brand string")
+    assert [r["brand"] for r in enrich.canonical_brand(rows, aliases).collect()] == ["K", "Z"]
