@@ -39,14 +39,16 @@ def late_registrations(records: DataFrame, grace_days: int = 5) -> DataFrame:
     """Per office and month, records received after the month was closed.
 
     A month closes ``grace_days`` days after the first day of the next month
-    (00:00). ``max_delay_days`` is the largest delay in whole days, truncated.
+    (00:00). ``max_delay_days`` is the largest delay in whole days, truncated
+    toward zero (a record received before its registration time has a
+    negative delay).
     """
     start = month_start(F.col("registered_at"))
     close = F.date_add(F.add_months(start, 1), grace_days).cast("timestamp_ntz")
     delay_seconds = F.timestamp_diff("SECOND", F.col("registered_at"), F.col("received_at"))
     return (records.select("office_code", start.alias("month_start"),
                            (F.col("received_at") >= close).alias("_late"),
-                           F.floor(delay_seconds / 86400).cast("bigint").alias("_delay"))
+                           (delay_seconds / 86400).cast("bigint").alias("_delay"))
             .groupBy("office_code", "month_start")
             .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
                  F.count_if("_late").cast("bigint").alias("late"),

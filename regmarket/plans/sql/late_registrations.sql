@@ -10,5 +10,5 @@ dedup AS (
 SELECT office_code, CAST(date_trunc('month', registered_at) AS DATE) AS month_start, CAST(count(*) AS BIGINT) AS records,
        CAST(count(*) FILTER (WHERE received_at >= CAST(CAST(date_trunc('month', registered_at) AS DATE) + INTERVAL 1 MONTH + INTERVAL 5 DAY AS TIMESTAMP)) AS BIGINT) AS late,
        CAST(count(*) FILTER (WHERE received_at >= CAST(CAST(date_trunc('month', registered_at) AS DATE) + INTERVAL 1 MONTH + INTERVAL 5 DAY AS TIMESTAMP)) AS DOUBLE) / count(*) AS late_share,
-       CAST(max(floor(epoch_us(received_at - registered_at) / 86400000000.0)) AS BIGINT) AS max_delay_days
+       CAST(max(trunc(epoch_us(received_at - registered_at) / 86400000000.0)) AS BIGINT) AS max_delay_days
 FROM dedup GROUP BY 1, 2 ORDER BY 1, 2

@@ -139,3 +139,9 @@ def test_approximations_stay_within_bounds(spark):
     for (month, maker), est in got.items():
         assert per_month[month][maker] >= 0.005 * sum(per_month[month].values())
     exact.clear()
+
+
+def test_negative_delay_truncates_toward_zero(spark):
+    rows = [(1, dt.datetime(2026, 1, 10, 12, 0), dt.datetime(2026, 1, 10, 0, 0), "NV1", "N", "MOTOR CAR", "A", None)]
+    out = reg.late_registrations(spark.createDataFrame(rows, schemas.REGISTRATIONS)).first()
+    assert out["max_delay_days"] == 0 and out["late"] == 0
