@@ -11,7 +11,7 @@ WITH checks AS (
     UNION ALL
     SELECT 'null_fuel', fuel IS NULL, "count" FROM loaded_facts
     UNION ALL
-    SELECT 'padded_brand', coalesce(brand <> regexp_replace(brand, '^\s+|\s+$', '', 'g'), false), "count" FROM loaded_facts
+    SELECT 'padded_brand', coalesce(brand <> regexp_replace(brand, '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g'), false), "count" FROM loaded_facts
     UNION ALL
     SELECT 'non_positive_count', "count" IS NULL OR "count" <= 0, "count" FROM loaded_facts
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,8 @@ def duckdb_rows(sql_text: str, folder: str, tables=TABLES) -> tuple[list[str], l
     try:
         con.execute("SET TimeZone = 'UTC'")
         for name in tables:
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+            if os.path.exists(f"{folder}/{name}.parquet"):
+                con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
         cur = con.execute(sql_text)
         cols = [d[0] for d in cur.description]
         return cols, cur.fetchall()
