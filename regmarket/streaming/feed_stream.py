@@ -6,10 +6,10 @@ received. Two jobs read it:
 * the de-duplicating forwarder keeps each registration's first record and
   drops copies while the registration is remembered (watermark on the
   registration time, ``retention_days`` behind the latest seen);
-* the office counter drops records more than ``delay_days`` behind the
-  watermark, keeps the first record of each registration, and counts records
-  per office and day; each day is emitted once the watermark has passed it,
-  and the monthly counts are the sums of the emitted days.
+* the office counters drop records more than ``delay_days`` behind the
+  watermark, keep the first record of each registration, and count records
+  per office and month (emitted once, when the watermark passes the month's
+  end) or per office and day.
 
 Both keep their progress and state in a checkpoint folder and write through
 Spark's file sink, so a restarted job resumes without losing or repeating
@@ -27,9 +27,11 @@ session time zone.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from regmarket import defaults, schemas
 from regmarket.functions import is_ev
@@ -90,6 +92,52 @@ def start_office_day_stream(spark: SparkSession, feed_folder: str, out_path: str
     return _start(counted, out_path, checkpoint_path, available_now, processing_time)
 
 
+OFFICE_MONTH = "office_code string, month_start date, registrations long, ev long"
+_MONTH_STATE = "registrations long, ev long, month_end_ms long"
+
+
+def _count_office_month(key, batches, state):
+    """State per (office, month): running counts; emitted once the watermark passes the month's end."""
+    if state.hasTimedOut:
+        registrations, ev, _ = state.get
+        state.remove()
+        yield pd.DataFrame({"office_code": [key[0]], "month_start": [key[1]],
+                            "registrations": [registrations], "ev": [ev]})
+        return
+    registrations, ev, month_end_ms = state.get if state.exists else (0, 0, 0)
+    for batch in batches:
+        registrations += len(batch)
+        ev += int(batch["_ev"].sum())
+        month_end_ms = int(batch["_month_end_ms"].iloc[0])
+    state.update((registrations, ev, month_end_ms))
+    state.setTimeoutTimestamp(month_end_ms)
+
+
+def start_office_month_stream(spark: SparkSession, feed_folder: str, out_path: str, checkpoint_path: str,
+                              delay_days: int = 7, ev_fuels=defaults.EV_FUELS, available_now: bool = True,
+                              max_files_per_trigger: int | None = None,
+                              processing_time: str = "1 minute") -> StreamingQuery:
+    """Counted records per office and registration month, each office-month emitted once, when it closes.
+
+    After the late-record cut and the de-duplication, a stateful step keeps
+    the running counts of every open (office, month) and emits the row when
+    the watermark passes the end of the month; its state lives in the
+    checkpoint, so a restart resumes the open months.
+    """
+    feed = read_feed_stream(spark, feed_folder, max_files_per_trigger)
+    month = F.trunc(F.to_date("registered_at"), "month")
+    month_end = wall_clock_instant(F.add_months(month, 1).cast("timestamp_ntz"))
+    counted = (feed.withWatermark("event_time", f"{delay_days} days")
+               .dropDuplicatesWithinWatermark(["reg_id"])
+               .select("office_code", "event_time", month.alias("month_start"),
+                       (F.unix_micros(month_end) / 1000).cast("long").alias("_month_end_ms"),
+                       is_ev(F.col("fuel"), ev_fuels).cast("int").alias("_ev"))
+               .groupBy("office_code", "month_start")
+               .applyInPandasWithState(_count_office_month, OFFICE_MONTH, _MONTH_STATE, "append",
+                                       GroupStateTimeout.EventTimeTimeout))
+    return _start(counted, out_path, checkpoint_path, available_now, processing_time)
+
+
 def office_month_view(spark: SparkSession, days_path: str) -> DataFrame:
     """Monthly counts per office from the emitted days."""
     days = spark.read.parquet(days_path)

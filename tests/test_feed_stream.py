@@ -49,6 +49,8 @@ def test_streams_equal_replay(spark, scratch):
                                             max_files_per_trigger=1).awaitTermination()
         feed_stream.start_dedup_stream(spark, feed_dir, dedup_dir, f"{scratch}/ck-dedup",
                                        max_files_per_trigger=1).awaitTermination()
+        feed_stream.start_office_month_stream(spark, feed_dir, f"{scratch}/months", f"{scratch}/ck-months",
+                                              max_files_per_trigger=1).awaitTermination()
         _land(spark, feed_dir, groups[12:])
     # A far-later record of another office moves the watermark past every real day.
     flush = [(10**6, T0 + dt.timedelta(days=400), T0 + dt.timedelta(days=400), "ZZ", "Norvana", "MOTOR CAR", "A", None)]
@@ -57,10 +59,14 @@ def test_streams_equal_replay(spark, scratch):
                                         max_files_per_trigger=1).awaitTermination()
     feed_stream.start_dedup_stream(spark, feed_dir, dedup_dir, f"{scratch}/ck-dedup",
                                    max_files_per_trigger=1).awaitTermination()
+    feed_stream.start_office_month_stream(spark, feed_dir, f"{scratch}/months", f"{scratch}/ck-months",
+                                          max_files_per_trigger=1).awaitTermination()
     rows = [r for g in groups for r in g]
     feed = spark.createDataFrame(rows, schemas.REGISTRATIONS)
     expected = feed_replay.office_month_counts(feed).collect()
     got = feed_stream.office_month_view(spark, days_dir).filter(F.col("office_code") != "ZZ").collect()
     assert normalise(got) == normalise(expected)
+    months = spark.read.parquet(f"{scratch}/months").filter(F.col("office_code") != "ZZ")
+    assert normalise(months.select("office_code", "month_start", "registrations", "ev").collect()) == normalise(expected)
     forwarded = spark.read.parquet(dedup_dir).filter(F.col("office_code") != "ZZ").collect()
     assert normalise(forwarded) == normalise(feed_replay.forwarded_records(feed).collect())
