@@ -142,3 +142,19 @@ def test_etl_run_writes_its_report_and_skips_empty_input(spark, scratch):
     nothing = stored.etl_run(spark, _listing(spark, [("file:/l/z.xlsx", t0, b"")]), f"{scratch}/stored", "b2")
     assert nothing.load.rows_inserted == 0
     assert storage.read_parquet(spark, f"{scratch}/stored", schemas.STORED).count() == 1
+
+
+def test_period_export_prunes_partitions(spark, scratch):
+    facts = spark.createDataFrame([
+        ("R", "K", "EV", 5, "JAN", "2026", dt.date(2026, 1, 1), "JAN-26"),
+        ("R", "K", "EV", 6, "FEB", "2026", dt.date(2026, 2, 1), "FEB-26"),
+    ], schemas.FACTS)
+    stored.export_facts_by_period(spark, facts, f"{scratch}/by_period")
+    from pyspark.sql.types import IntegerType, StructField, StructType
+    schema = StructType(schemas.FACTS.fields + [StructField("date_year", IntegerType()),
+                                                StructField("date_month", IntegerType())])
+    january = spark.read.schema(schema).parquet(f"{scratch}/by_period").filter(
+        (F.col("date_year") == 2026) & (F.col("date_month") == 1))
+    plan = january._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_year" in plan and "(date_month#" in plan
+    assert [r["count"] for r in january.collect()] == [5]
