@@ -5,7 +5,9 @@ received. Two jobs read it:
 
 * the de-duplicating forwarder keeps each registration's first record and
   drops copies while the registration is remembered (watermark on the
-  registration time, ``retention_days`` behind the latest seen);
+  registration time, ``retention_days`` behind the latest seen); a copy that
+  arrives after that is dropped as late data, where the per-record rule of the
+  replay forwards it again;
 * the office counters drop records more than ``delay_days`` behind the
   watermark, keep the first record of each registration, and count records
   per office and month (emitted once, when the watermark passes the month's
