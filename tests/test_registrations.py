@@ -145,3 +145,20 @@ def test_negative_delay_truncates_toward_zero(spark):
     rows = [(1, dt.datetime(2026, 1, 10, 12, 0), dt.datetime(2026, 1, 10, 0, 0), "NV1", "N", "MOTOR CAR", "A", None)]
     out = reg.late_registrations(spark.createDataFrame(rows, schemas.REGISTRATIONS)).first()
     assert out["max_delay_days"] == 0 and out["late"] == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_quantiles_lie_within_rank_tolerance(spark, data_root, folder_name):
+    from regmarket.plans import feed
+    folder = f"{data_root}/{folder_name}"
+    volumes = defaultdict(list)
+    for r in reg.office_month_volumes(feed.registrations_dedup(spark, folder)).collect():
+        volumes[r["month_start"]].append(r["records"])
+    for row in feed.approx_office_volume_quantiles(spark, folder).collect():
+        values = sorted(volumes[row["month_start"]])
+        n = len(values)
+        assert row["offices"] == n
+        tolerance = max(1, 0.01 * n)
+        for q, got in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= tolerance, (q, got, values)
