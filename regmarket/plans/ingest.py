@@ -41,13 +41,17 @@ class BatchResult:
 
 
 def run_batch_transform(spark: SparkSession, files: DataFrame, state: str = settings.STATE,
-                        output_csv: str | None = None, files_table: str | None = None) -> BatchResult:
+                        output_csv: str | None = None, files_table: str | None = None,
+                        run_report_path: str | None = None) -> BatchResult:
     """Decode every report once and derive facts, failures and the run summary.
 
     The per-file decode is written to ``files_table`` (default: a new folder
     under the shared work folder) and read back, so the three outputs share
     one decode. With ``output_csv`` the facts are also written there as one
-    consolidated CSV with a header, replacing what was there.
+    consolidated CSV with a header, replacing what was there; with
+    ``run_report_path`` the failed files and the summary (files processed,
+    files failed, rows written) are written there as ``failures`` and
+    ``summary``.
     """
     decoded = decoded_files(files, state)
     target = files_table or work_path(spark, "decoded-reports")
@@ -56,8 +60,12 @@ def run_batch_transform(spark: SparkSession, files: DataFrame, state: str = sett
     facts = reshape.unpivot_facts(stored)
     if output_csv:
         storage.write_csv(facts, output_csv)
-    return BatchResult(facts=facts, failures=reshape.failed_reports(stored),
-                       summary=reshape.ingest_summary(stored), files=stored)
+    result = BatchResult(facts=facts, failures=reshape.failed_reports(stored),
+                         summary=reshape.ingest_summary(stored), files=stored)
+    if run_report_path:
+        result.failures.write.mode("overwrite").parquet(f"{run_report_path}/failures")
+        result.summary.write.mode("overwrite").parquet(f"{run_report_path}/summary")
+    return result
 
 
 def batch_transform(spark: SparkSession, folder: str, state: str = settings.STATE,
@@ -65,7 +73,8 @@ def batch_transform(spark: SparkSession, folder: str, state: str = settings.STAT
     """Every report workbook of the listing as long, positive maker-by-fuel facts."""
     files = tables.report_files(spark, folder)
     target = output_csv or work_path(spark, "consolidated-csv")
-    return run_batch_transform(spark, files, state, output_csv=target).facts
+    return run_batch_transform(spark, files, state, output_csv=target,
+                               run_report_path=work_path(spark, "batch-run-report")).facts
 
 
 def report_failures(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:

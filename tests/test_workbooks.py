@@ -212,3 +212,11 @@ def test_convert_one_named_report(spark, data_root, scratch):
         ingest.convert_report(spark, folder, "file:/nowhere/none.xlsx")
     with pytest.raises(ValueError, match="could not be converted"):
         ingest.convert_report(spark, folder, empty[0])
+
+
+def test_batch_run_report(spark, scratch):
+    files = listing(spark, [("file:/in/a.xlsx", build_workbook(SAMPLE)), ("file:/in/z.xlsx", b"")])
+    ingest.run_batch_transform(spark, files, "Norvana", files_table=f"{scratch}/decoded",
+                               run_report_path=f"{scratch}/run")
+    assert tuple(spark.read.parquet(f"{scratch}/run/summary").first()) == (2, 1, 6)
+    assert [r["path"] for r in spark.read.parquet(f"{scratch}/run/failures").collect()] == ["file:/in/z.xlsx"]
