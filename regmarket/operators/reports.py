@@ -212,3 +212,28 @@ def reconcile_with_records(files: DataFrame, offices: DataFrame, records: DataFr
     return (out.filter(F.col("report_count") != F.col("record_count"))
             .withColumn("diff", F.col("report_count") - F.col("record_count"))
             .orderBy(*RECONCILE_KEYS))
+
+
+def report_download_delay(files: DataFrame) -> DataFrame:
+    """Per office, how long after the end of its month each report was first downloaded.
+
+    Over usable reports with a readable office and period (three-letter or
+    full month name), the first download of each title counts; the delay is
+    whole days from the last day of the report's month to that download's
+    date. One row per office: reports, average and greatest delay, and how
+    many reports came more than 30 days after their month.
+    """
+    ok = usable(files).filter(F.col("title").isNotNull())
+    first = ok.groupBy("title").agg(F.min(F.struct("modification_time", "rto", "month", "year")).alias("_f"))
+    month = month_number_loose(F.col("_f.month"))
+    year = F.col("_f.year").try_cast("int")
+    month_end = F.last_day(date_from_parts(year, month))
+    delays = (first.select(F.col("_f.rto").alias("rto"),
+                           F.datediff(F.to_date(F.col("_f.modification_time")), month_end).alias("delay_days"))
+              .filter((F.col("rto") != defaults.UNKNOWN) & F.col("delay_days").isNotNull()))
+    return (delays.groupBy("rto").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reports"),
+        F.avg(F.col("delay_days").cast("double")).alias("avg_delay_days"),
+        F.max("delay_days").cast("int").alias("max_delay_days"),
+        F.count_if(F.col("delay_days") > 30).cast("bigint").alias("reports_over_30_days"))
+        .orderBy(F.desc("avg_delay_days"), "rto"))

@@ -149,6 +149,11 @@ def report_revisions(spark: SparkSession, folder: str, state: str = settings.STA
     return reports.report_revisions(decoded_reports(spark, folder, state))
 
 
+def report_download_delay(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+    """Per office, days from the end of each report's month to its first download."""
+    return reports.report_download_delay(decoded_reports(spark, folder, state))
+
+
 def report_catalog(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
     return reports.report_catalog(decoded_reports(spark, folder, state))
 
