@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "regmarket",
 
     Adaptive execution coalesces small shuffles and splits skewed ones; the
     session time zone is pinned so that wall-clock timestamps read back the
-    same everywhere; the web UI is off.
+    same everywhere; the web UI is off. Further settings are keyword
+    arguments with each dot written as a double underscore, e.g.
+    ``spark__checkpoint__dir="/shared/ckpt"``.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
