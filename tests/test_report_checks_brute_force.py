@@ -1,5 +1,6 @@
 """Report checks on the real listings against plain-Python versions of their rules."""
 
+import datetime as dt
 import re
 from collections import Counter, defaultdict
 
@@ -126,3 +127,26 @@ def test_merge_matches_python(spark, case, scratch):
     merged = stored.upsert_facts(spark, tables.stored_facts(spark, folder), tables.report_files(spark, folder),
                                  batch_id, f"{scratch}/merged")
     assert Counter(tuple(r) for r in merged.collect()) == expected
+
+
+def test_download_delay_matches_python(spark, case):
+    import calendar
+    folder, files = case
+    first = {}
+    for f in files:
+        if f["error"] is None and f["title"] is not None:
+            if f["title"] not in first or (f["time"], f["path"]) < (first[f["title"]]["time"], first[f["title"]]["path"]):
+                first[f["title"]] = f
+    delays = defaultdict(list)
+    for title, f in first.items():
+        office = re.search(r"\bof\s+(.+?)\s*,\s*Norvana", title, re.IGNORECASE)
+        period = re.search(r"\(([A-Za-z]+)[,\s]+(\d{4})\)", title)
+        if not office or not period or period.group(1).upper() not in MONTHS:
+            continue
+        year, month = int(period.group(2)), MONTHS[period.group(1).upper()]
+        end = dt.date(year, month, calendar.monthrange(year, month)[1])
+        delays[office.group(1).strip()].append((f["time"].date() - end).days)
+    expected = {rto: (len(d), pytest.approx(sum(d) / len(d)), max(d), sum(1 for x in d if x > 30))
+                for rto, d in delays.items()}
+    got = {r["rto"]: tuple(r)[1:] for r in ingest.report_download_delay(spark, folder).collect()}
+    assert got == expected
