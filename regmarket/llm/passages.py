@@ -68,17 +68,21 @@ class PassageIndex:
             return []
         times = self.times[slot]
         posting = np.repeat(self.first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        owner, diagonal = self.owner[posting], np.repeat(at, times) - self.place[posting]
-        width = self.edits[owner] + 1
-        band = diagonal // width
-        pairs, counts = np.unique(
-            np.stack((np.tile(owner, 2), np.concatenate((band, band - 1)))), axis=1, return_counts=True)
+        owner, at = self.owner[posting], np.repeat(at, times)
+        enough = (np.bincount(owner, minlength=len(self.needed)) >= self.needed)[owner]
+        if not enough.any():
+            return []
+        owner, diagonal = owner[enough], at[enough] - self.place[posting[enough]]
+        band = diagonal // (self.edits[owner] + 1) + len(chars)
+        ids = owner * (2 * len(chars) + 2) + band
+        ids, counts = np.unique(np.concatenate((ids, ids - 1)), return_counts=True)
+        pairs = np.column_stack((ids // (2 * len(chars) + 2), ids % (2 * len(chars) + 2) - len(chars)))
+        reached = counts >= self.needed[pairs[:, 0]]
         found: dict[int, list[tuple[int, int, int]]] = {}
-        for (item, band), count in zip(pairs.T.tolist(), counts.tolist(), strict=True):
-            if count >= self.needed[item]:
-                region = self._align(item, band, chars)
-                if region:
-                    found.setdefault(item, []).append(region)
+        for item, band in pairs[reached].tolist():
+            region = self._align(item, band, chars)
+            if region:
+                found.setdefault(item, []).append(region)
         return [(self.keys[item], int(origin[start]), int(origin[end - 1]) + 1, edits)
                 for item, regions in found.items() for edits, start, end in _apart(regions)]
 
