@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from regmarket.llm.texts import as_bytes, each_text
+from regmarket.llm.texts import as_bytes, each_text, stored
 from regmarket.sources.tables import read_table
 
 MIN_PAGES = 3
@@ -191,7 +191,8 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
         found = [candidates(one.decode("utf-8", "replace")) for one in each_text(texts)]
         return pa.array([{"main": _signed(main), "parts": list(map(_signed, parts))} for main, parts in found], kind)
 
-    seen = pages.select("key", "host", hashed(as_bytes("html")).alias("hashes")).select("key", "host", "hashes.*")
+    seen = stored(pages.select("key", "host", hashed(as_bytes("html")).alias("hashes"))
+                  .select("key", "host", "hashes.*"), "elements")
     parts = seen.select("key", "host", "main", F.explode("parts").alias("part"))
     counts = parts.groupBy("host", "part").agg(F.countDistinct("main").alias("pages")).where(F.col("pages") >= min_pages)
     hosts = seen.groupBy("host").agg(F.countDistinct("main").alias("of"))
