@@ -39,8 +39,8 @@ def sized_documents(documents: DataFrame, size: Column, keep: list[str | Column]
     Adds ``row``, an id; ``size``; and ``offset``, the words before the document.
     """
     shuffled = F.xxhash64(F.lit("mix"), *keep)
-    sized = documents.select(*keep, "source", size.alias("size"), shuffled.alias("shuffled"),
-                             F.monotonically_increasing_id().alias("row"))
+    sized = checkpointed(documents.select(*keep, "source", size.alias("size"), shuffled.alias("shuffled"),
+                                          F.monotonically_increasing_id().alias("row")))
     return running_total(sized, [F.col("source").asc_nulls_last(), F.col("shuffled"), F.col("row")], "size", "offset")
 
 
