@@ -32,7 +32,7 @@ from pyspark.sql.functions import arrow_udf
 from regmarket.llm.texts import as_bytes, stored
 from regmarket.sources.tables import read_table
 
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 5_000_000
 RANGE_TOKENS = 2_000_000
 LEFT_OUT = 20
 EM_ROUNDS = 50

@@ -26,7 +26,7 @@ def stories():
     return rows + [(900, None, "x"), (901, "", "x"), (902, "Unseen \x0b words", "x"), (None, "w1é", "x"), (5, "w1é", "x")]
 
 
-@pytest.mark.parametrize("chunk_bytes", [2000, 12_000_000])
+@pytest.mark.parametrize("chunk_bytes", [2000, 5_000_000])
 def test_scores(spark, tmp_path, stories, chunk_bytes, monkeypatch):
     monkeypatch.setattr(perplexity, "CHUNK_BYTES", chunk_bytes)
     spark.createDataFrame(stories, "doc_id long, text string, score string").write.parquet(f"{tmp_path}/documents.parquet")
