@@ -32,7 +32,7 @@ from pyspark.sql.functions import arrow_udf
 from regmarket.llm.texts import as_bytes, stored
 from regmarket.sources.tables import read_table
 
-CHUNK_BYTES = 5_000_000
+CHUNK_BYTES = 4_000_000
 RANGE_TOKENS = 2_000_000
 LEFT_OUT = 20
 EM_ROUNDS = 50
@@ -55,8 +55,9 @@ def packed(documents: DataFrame) -> DataFrame:
             for deleted in (False, True):
                 rows = batch.filter(pa.array(left_out == deleted))
                 part = np.cumsum(pc.binary_length(rows.column("text")).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
-                for number in np.unique(part):
-                    yield _chunk(rows.filter(pa.array(part == number)), deleted)
+                starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+                for start, end in zip(starts, [*starts[1:], rows.num_rows], strict=False):
+                    yield _chunk(rows.slice(start, end - start), deleted)
     chunks = documents.select("key", "held_out", "deleted", as_bytes("text").alias("text")).mapInArrow(
         pack, f"deleted boolean, keys array<{key}>, held_out array<boolean>, tokens binary, words binary, n_tokens long")
     return stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
@@ -123,7 +124,7 @@ def gram_counts(chunks: DataFrame) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 chunk = Chunk(row["tokens"], row["words"])
                 learned = np.repeat(~np.array(row["held_out"], bool), np.diff(chunk.last, prepend=-1))
                 for order, (keys, index) in enumerate(chunk.grams, 1):
@@ -192,7 +193,7 @@ def mixture_weights(chunks: DataFrame, counts: DataFrame, types: int) -> np.ndar
 
     def combinations(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 _, _, before, pair, word = _estimates(row["tokens"], row["words"], row["answers"], learned)
                 keys, times = np.unique(np.stack((_bucket(before), _rounded(pair), _rounded(word))), axis=1, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(one) for one in (*keys.astype(np.int64), times)],
@@ -260,6 +261,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
                                     "base_score", "score")
 
 
+def _rows(batch: pa.RecordBatch):
+    """The rows of a batch as dictionaries, copied to Python one at a time."""
+    return (batch.slice(number, 1).to_pylist()[0] for number in range(batch.num_rows))
+
+
 def _bucket(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(before + 1).astype(np.int64), BUCKETS - 1)
 
