@@ -39,6 +39,16 @@ def running_total(df: DataFrame, order_by: list[Column], value: str, name: str)
             .drop(_PART, _PLACE, _BEFORE))
 
 
+def running_max(df: DataFrame, order_by: list[Column], value: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the greatest ``value`` among all earlier rows, NULL for the first."""
+    placed = _placed(df, order_by)
+    earlier = Window.partitionBy(_PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(_PART).agg(F.max(value).alias("most")).select(_PART, F.max("most").over(ranges).alias(_BEFORE))
+    return (placed.withColumn(_PLACE, F.max(value).over(earlier)).join(F.broadcast(before), _PART)
+            .withColumn(name, F.greatest(_BEFORE, _PLACE)).drop(_PART, _PLACE, _BEFORE))
+
+
 def _placed(df: DataFrame, order_by: list[Column]) -> DataFrame:
     """The sorted rows with the number of their range and their place in it, written once."""
     checkpoint_root(df.sparkSession)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from regmarket import defaults
 from regmarket.functions import is_ev, month_start
+from regmarket.operators.ordering import running_max
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -36,23 +37,11 @@ def with_arrival_watermark(feed: DataFrame) -> DataFrame:
 
     The feed is first reduced to one row per distinct arrival instant (a
     partial aggregation, so records arriving together collapse in every task).
-    Those rows are range-partitioned by arrival, which splits them evenly
-    however bursty the feed; each partition's maximum is combined with the
-    maxima of all earlier partitions (one small row per partition) and with a
-    running maximum inside the partition. The result joins back to the records
-    on the arrival instant.
+    The running maximum over those rows joins back to the records.
     """
     rows = feed.withColumn("_arrival", _micros(F.col("received_at")))
     arrivals = rows.groupBy("_arrival").agg(F.max("registered_at").alias("_mx"))
-    ordered = (arrivals.orderBy("_arrival").withColumn("_id", F.monotonically_increasing_id())
-               .withColumn("_part", F.shiftright("_id", 33)))
-    per_part = ordered.groupBy("_part").agg(F.max("_mx").alias("_part_max"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_part.select("_part", F.max("_part_max").over(earlier).alias("_before_part"))
-    inside = Window.partitionBy("_part").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
-    seen = (ordered.withColumn("_within", F.max("_mx").over(inside))
-            .join(F.broadcast(before), "_part", "left")
-            .select("_arrival", F.greatest("_before_part", "_within").alias("_seen_max")))
+    seen = running_max(arrivals, [F.col("_arrival")], "_mx", "_seen_max").select("_arrival", "_seen_max")
     return rows.join(seen, "_arrival", "left")
 
 
