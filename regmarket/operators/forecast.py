@@ -1,21 +1,21 @@
 """Next-month forecasts of registrations per office from its monthly history.
 
-The history of an office comes from one of two sources, matched on the office
-code: the monthly counts of the registration feed restricted to the report's
-scope (one state, the car classes) when the feed covers the office, otherwise
-the monthly totals of the stored report facts (the office code is the suffix
-of the office label).
-
-The forecast is an ordinary least-squares line through the office's last
-``window`` months of history (by calendar month index, so missing months are
-simply absent points), evaluated one month after its last month and floored
-at 0. With a single point it is that point. All fitting uses Spark's built-in
-regression aggregates, one group per office.
+An office's history has two sources: the monthly totals of its stored reports
+and the monthly counts of the registration feed in the report's scope (one
+state, the car classes). They count different things, report cells against
+records, so the fitted line has one slope for the office and a level of its own
+for each source. All months take part; a month's weight halves with every
+``half_life`` months of age, so that old months inform the trend without
+outvoting the recent ones.
+
+The forecast is the line of the source that reaches furthest, one month after
+its last month and floored at 0. All fitting is sums per office, built from
+Spark's own aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmarket import defaults
@@ -23,6 +23,7 @@ from regmarket.functions import is_ev, month_start, months_since
 from regmarket.operators import registrations as reg
 
 OFFICE_CODE_PATTERN = r" - (\S+)$"
+HALF_LIFE = 6.0
 
 
 def office_code_of_label(label) -> F.Column:
@@ -40,7 +41,7 @@ def report_history(facts: DataFrame) -> DataFrame:
             .groupBy("office_code", "month")
             .agg(F.sum("count").cast("double").alias("registrations"),
                  F.coalesce(F.sum(F.when(F.col("_ev"), F.col("count"))), F.lit(0)).cast("double").alias("ev"))
-            .withColumn("_priority", F.lit(0)))
+            .withColumn("source", F.lit("reports")))
 
 
 def feed_history(records: DataFrame, state: str, classes=defaults.CAR_CLASSES, ev_fuels=defaults.EV_FUELS) -> DataFrame:
@@ -49,75 +50,77 @@ def feed_history(records: DataFrame, state: str, classes=defaults.CAR_CLASSES, e
             .groupBy("office_code", month_start(F.col("registered_at")).alias("month"))
             .agg(F.count(F.lit(1)).cast("double").alias("registrations"),
                  F.count_if(is_ev(F.col("fuel"), ev_fuels)).cast("double").alias("ev"))
-            .withColumn("_priority", F.lit(1)))
+            .withColumn("source", F.lit("records")))
 
 
 def combined_history(facts: DataFrame, records: DataFrame, state: str) -> DataFrame:
-    """One row per office and month, each office's series from a single source.
-
-    The feed is used for every office it covers, the reports for the others:
-    the two count different things (records against report cells), and
-    splicing them would put a step inside the fitted window.
-    """
-    both = report_history(facts).unionByName(feed_history(records, state))
-    source = both.groupBy("office_code").agg(F.max("_priority").alias("_source"))
-    return (both.join(source, "office_code").filter(F.col("_priority") == F.col("_source"))
-            .select("office_code", "month", "registrations", "ev"))
+    """One row per office, month and source, from both the stored reports and the feed."""
+    return report_history(facts).unionByName(feed_history(records, state))
 
 
-def forecast_next_month(history: DataFrame, window: int = 12) -> DataFrame:
-    """Least-squares forecast of registrations and EV registrations for the month after each office's last."""
+def _lines(history: DataFrame, half_life: float) -> DataFrame:
+    """Per office: months of history, last month, the slopes, and the centre of the furthest source."""
     indexed = history.withColumn("x", months_since(F.col("month"), 2000, 1).cast("double"))
-    office = Window.partitionBy("office_code")
-    recent = (indexed.withColumn("_last", F.max("x").over(office))
-              .filter(F.col("x") > F.col("_last") - window))
-    fitted = recent.groupBy("office_code").agg(
-        F.count(F.lit(1)).cast("bigint").alias("history_months"),
-        F.max("month").alias("last_month"),
-        F.max("x").alias("_last"),
-        F.regr_slope("registrations", "x").alias("_slope"),
-        F.regr_intercept("registrations", "x").alias("_intercept"),
-        F.regr_slope("ev", "x").alias("_ev_slope"),
-        F.regr_intercept("ev", "x").alias("_ev_intercept"),
-        F.max_by("registrations", "x").alias("_last_value"),
-        F.max_by("ev", "x").alias("_last_ev"))
-    nxt = F.col("_last") + 1
-
-    def predict(slope, intercept, last_value):
-        line = F.col(intercept) + F.col(slope) * nxt
-        return F.greatest(F.coalesce(line, F.col(last_value)), F.lit(0.0))
-
-    registrations = predict("_slope", "_intercept", "_last_value")
-    ev = F.least(predict("_ev_slope", "_ev_intercept", "_last_ev"), registrations)
-    return (fitted.select("office_code", "history_months", "last_month",
-                          F.add_months("last_month", 1).alias("forecast_month"),
-                          registrations.alias("forecast_registrations"), ev.alias("forecast_ev"))
+    age = F.max("x").over(Window.partitionBy("office_code")) - F.col("x")
+    weighted = indexed.withColumn("w", F.pow(F.lit(0.5), age / half_life))
+
+    def mean(value: str) -> Column:
+        return F.sum(F.col("w") * F.col(value)) / F.sum("w")
+
+    def spread(value: str) -> Column:
+        return F.sum(F.col("w") * F.col("x") * F.col(value)) - F.sum("w") * mean("x") * mean(value)
+    sources = weighted.groupBy("office_code", "source").agg(
+        F.max("month").alias("last"), F.collect_set("month").alias("months"),
+        *[mean(value).alias(f"mean_{value}") for value in ("x", "registrations", "ev")],
+        *[spread(value).alias(f"spread_{value}") for value in ("x", "registrations", "ev")])
+    centre = F.struct("last", (F.col("source") == "records").alias("feed"), "mean_x", "mean_registrations", "mean_ev")
+
+    def slope(value: str) -> Column:
+        # Rounding leaves a trace of spread where an office has a single month.
+        return F.when(F.sum("spread_x") > 1e-6, F.sum(f"spread_{value}") / F.sum("spread_x")).otherwise(0.0)
+    return (sources.groupBy("office_code").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("months")))).cast("bigint").alias("history_months"),
+        slope("registrations").alias("slope_registrations"), slope("ev").alias("slope_ev"),
+        F.max(centre).alias("centre"))
+        .select("office_code", "history_months", F.col("centre.last").alias("last_month"),
+                "slope_registrations", "slope_ev", "centre.mean_x", "centre.mean_registrations", "centre.mean_ev"))
+
+
+def _at(month: Column, value: str) -> Column:
+    x = months_since(month, 2000, 1).cast("double")
+    return F.greatest(F.col(f"mean_{value}") + F.col(f"slope_{value}") * (x - F.col("mean_x")), F.lit(0.0))
+
+
+def forecast_next_month(history: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
+    """Forecast of registrations and EV registrations for the month after each office's last."""
+    following = F.add_months("last_month", 1)
+    registrations = _at(following, "registrations")
+    return (_lines(history, half_life)
+            .select("office_code", "history_months", "last_month", following.alias("forecast_month"),
+                    registrations.alias("forecast_registrations"),
+                    F.least(_at(following, "ev"), registrations).alias("forecast_ev"))
             .withColumn("forecast_ev_share", F.try_divide(F.col("forecast_ev"), F.col("forecast_registrations")))
             .orderBy("office_code"))
 
 
-def backtest_last_month(history: DataFrame, window: int = 12) -> DataFrame:
+def backtest_last_month(history: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
     """Held-out check of the forecast: each office's last month forecast from the months before it.
 
-    Returns the actual value, the forecast, and a naive forecast (the month
-    before's value) with their absolute errors, per office, for registrations.
+    Returns the actual value, the forecast, and a naive forecast (the value of
+    the latest month before) with their absolute errors, per office, for
+    registrations. Where both sources have the last month, the feed's counts.
     """
-    office = Window.partitionBy("office_code")
-    marked = history.withColumn("_last", F.max("month").over(office))
-    held_out = marked.filter(F.col("month") == F.col("_last")).select(
-        "office_code", F.col("month").alias("held_out_month"), F.col("registrations").alias("actual"))
-    before = marked.filter(F.col("month") < F.col("_last")).drop("_last")
-    naive = before.groupBy("office_code").agg(F.max_by("registrations", "month").alias("naive"))
-    # The line is evaluated at the held-out month itself, which may lie after a gap.
-    fitted = (before.withColumn("x", months_since(F.col("month"), 2000, 1).cast("double"))
-              .withColumn("_recent_last", F.max("x").over(office))
-              .filter(F.col("x") > F.col("_recent_last") - window)
-              .groupBy("office_code").agg(F.regr_slope("registrations", "x").alias("_slope"),
-                                         F.regr_intercept("registrations", "x").alias("_intercept")))
-    joined = held_out.join(fitted, "office_code", "inner").join(naive, "office_code", "inner")
-    x_held = months_since(F.col("held_out_month"), 2000, 1).cast("double")
-    at_month = F.greatest(F.coalesce(F.col("_intercept") + F.col("_slope") * x_held, F.col("naive")), F.lit(0.0))
-    return (joined.select("office_code", "held_out_month", "actual", at_month.alias("forecast"), "naive")
+    marked = history.withColumn("_last", F.max("month").over(Window.partitionBy("office_code")))
+    latest = F.struct("month", (F.col("source") == "records").alias("feed"), "registrations")
+    held_out = (marked.filter(F.col("month") == F.col("_last")).groupBy("office_code").agg(F.max(latest).alias("_held"))
+                .select("office_code", F.col("_held.month").alias("held_out_month"),
+                        F.col("_held.registrations").alias("actual")))
+    before = marked.filter(F.col("month") < F.col("_last"))
+    naive = (before.groupBy("office_code").agg(F.max(latest).alias("_held"))
+             .select("office_code", F.col("_held.registrations").alias("naive")))
+    return (held_out.join(_lines(before, half_life), "office_code").join(naive, "office_code")
+            .select("office_code", "held_out_month", "actual",
+                    _at(F.col("held_out_month"), "registrations").alias("forecast"), "naive")
             .withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")))
             .withColumn("naive_abs_error", F.abs(F.col("naive") - F.col("actual")))
             .orderBy("office_code"))

@@ -6,30 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regmarket.operators import clusters, forecast, quality
 from regmarket.operators import registrations as reg
+from regmarket.operators.enrich import enrich_facts
 from regmarket.plans import dashboard, settings
 from regmarket.session import checkpoint_root
 from regmarket.sources import tables
 
 
+def monthly_history(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+    """Monthly totals per office from the stored reports, each counted once, and from the feed.
+
+    One row per office, month and source, checkpointed because forecasts use it
+    several times.
+    """
+    checkpoint_root(spark)
+    reports = enrich_facts(quality.dedupe_latest_batch(tables.stored_facts(spark, folder)), tables.maker_aliases(spark, folder))
+    records = reg.dedup_registrations(tables.registrations(spark, folder))
+    return forecast.combined_history(reports, records, state).checkpoint()
+
+
 def forecast_office_registrations(spark: SparkSession, folder: str, state: str = settings.STATE,
-                                  window: int = 12) -> DataFrame:
+                                  half_life: float = forecast.HALF_LIFE) -> DataFrame:
     """Next month's registrations and EV registrations per office, from reports and the feed."""
-    history = forecast.combined_history(dashboard.facts(spark, folder),
-                                        reg.dedup_registrations(tables.registrations(spark, folder)), state)
-    return forecast.forecast_next_month(history, window)
-
+    return forecast.forecast_next_month(monthly_history(spark, folder, state), half_life)
 
-def forecast_backtest(spark: SparkSession, folder: str, state: str = settings.STATE, window: int = 12) -> DataFrame:
-    """Each office's last month forecast from the months before it, against the actual and a naive forecast.
 
-    The monthly history (one row per office and month) is used several times,
-    so it is checkpointed once instead of being recomputed from the facts and
-    the feed for each use.
-    """
-    checkpoint_root(spark)
-    history = forecast.combined_history(dashboard.facts(spark, folder),
-                                        reg.dedup_registrations(tables.registrations(spark, folder)), state)
-    return forecast.backtest_last_month(history.checkpoint(eager=True), window)
+def forecast_backtest(spark: SparkSession, folder: str, state: str = settings.STATE,
+                      half_life: float = forecast.HALF_LIFE) -> DataFrame:
+    """Each office's last month forecast from the months before it, against the actual and a naive forecast."""
+    return forecast.backtest_last_month(monthly_history(spark, folder, state), half_life)
 
 
 def office_fuel_mix_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:

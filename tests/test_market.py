@@ -12,27 +12,32 @@ from regmarket.plans import refresh
 from regmarket.testing import normalise
 
 
-def test_forecast_matches_least_squares(spark):
-    # Made-up monthly histories: one office with a gap, one with a single month.
-    series = {"NV1": [(dt.date(2025, m, 1), 100.0 + 7 * m + (m % 3), 10.0 + m) for m in (1, 2, 3, 5, 6, 8)],
-              "NV2": [(dt.date(2025, 4, 1), 42.0, 5.0)]}
-    rows = [(code, month, reg, ev) for code, pts in series.items() for month, reg, ev in pts]
-    history = spark.createDataFrame(rows, "office_code string, month date, registrations double, ev double")
-    got = {r["office_code"]: r for r in forecast.forecast_next_month(history, window=12).collect()}
-    x = np.array([(m.year - 2000) * 12 + m.month - 1 for m, _, _ in series["NV1"]], dtype=float)
-    y = np.array([v for _, v, _ in series["NV1"]])
-    slope, intercept = np.polyfit(x, y, 1)
-    assert got["NV1"]["forecast_registrations"] == pytest.approx(intercept + slope * (x.max() + 1))
-    assert got["NV1"]["forecast_month"] == dt.date(2025, 9, 1) and got["NV1"]["history_months"] == 6
+HISTORY = "office_code string, month date, registrations double, ev double, source string"
+
+
+def test_forecast_fits_one_slope_and_a_level_per_source(spark):
+    # Made-up monthly histories: one office with two sources and a gap, one with a single month.
+    points = [("reports", dt.date(2025, m, 1), 400.0 + 7 * m + m % 3, 10.0 + m) for m in (1, 2, 3, 5)]
+    points += [("records", dt.date(2025, m, 1), 100.0 + 9 * m - m % 2, 20.0 + m) for m in (6, 7, 9)]
+    rows = [("NV1", month, total, ev, source) for source, month, total, ev in points]
+    history = spark.createDataFrame([*rows, ("NV2", dt.date(2025, 4, 1), 42.0, 5.0, "reports")], HISTORY)
+    got = {r["office_code"]: r for r in forecast.forecast_next_month(history, half_life=4).collect()}
+    x = np.array([month.month for _, month, _, _ in points], dtype=float)
+    feed = np.array([source == "records" for source, *_ in points], dtype=float)
+    weight = np.sqrt(0.5 ** ((9 - x) / 4))
+    design = np.column_stack((x, feed, 1 - feed)) * weight[:, None]
+    slope, level, _ = np.linalg.lstsq(design, np.array([p[2] for p in points]) * weight, rcond=None)[0]
+    assert got["NV1"]["forecast_registrations"] == pytest.approx(level + slope * 10)
+    assert got["NV1"]["forecast_month"] == dt.date(2025, 10, 1) and got["NV1"]["history_months"] == 7
     assert got["NV2"]["forecast_registrations"] == 42.0 and got["NV2"]["forecast_ev"] == 5.0
 
 
-def test_forecast_window_uses_recent_months(spark):
-    rows = [("NV1", dt.date(2024, m, 1), 1000.0, 0.0) for m in range(1, 13)]
-    rows += [("NV1", dt.date(2025, m, 1), 10.0 * m, 0.0) for m in range(1, 4)]
-    history = spark.createDataFrame(rows, "office_code string, month date, registrations double, ev double")
-    got = forecast.forecast_next_month(history, window=3).first()
-    assert got["forecast_registrations"] == pytest.approx(40.0)
+def test_stored_reports_inform_the_forecast(spark):
+    feed = [("NV1", dt.date(2026, m, 1), 10.0, 0.0, "records") for m in (1, 2)]
+    old = [("NV1", dt.date(2025, m, 1), 10.0 * m, 0.0, "reports") for m in range(1, 13)]
+    alone, both = (forecast.forecast_next_month(spark.createDataFrame(rows, HISTORY)).first() for rows in (feed, feed + old))
+    assert alone["forecast_registrations"] == pytest.approx(10.0) and both["forecast_registrations"] > 15
+    assert both["history_months"] == 14
 
 
 def test_office_clusters_separate_distinct_mixes(spark):
@@ -84,7 +89,7 @@ def test_backtest_holds_out_the_last_month(spark):
     # Made-up histories: a straight line (the fit is exact) and a flat series with a jump at the end.
     rows = [("NV1", dt.date(2025, m, 1), 50.0 + 10 * m, 0.0) for m in range(1, 8)]
     rows += [("NV2", dt.date(2025, m, 1), 100.0, 0.0) for m in range(1, 7)] + [("NV2", dt.date(2025, 9, 1), 160.0, 0.0)]
-    history = spark.createDataFrame(rows, "office_code string, month date, registrations double, ev double")
+    history = spark.createDataFrame([(*row, "records") for row in rows], HISTORY)
     got = {r["office_code"]: r for r in forecast.backtest_last_month(history).collect()}
     assert got["NV1"]["held_out_month"] == dt.date(2025, 7, 1) and got["NV1"]["actual"] == 120.0
     assert got["NV1"]["abs_error"] == pytest.approx(0.0, abs=1e-6) and got["NV1"]["naive_abs_error"] == 10.0
