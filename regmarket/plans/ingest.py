@@ -27,7 +27,17 @@ def decoded_files(files: DataFrame, state: str = settings.STATE) -> DataFrame:
 
 def decoded_reports(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
     """Every report workbook of the folder's listing decoded: one row per file with its facts array."""
-    return decoded_files(tables.report_files(spark, folder), state)
+    return decoded_once(spark, tables.report_files(spark, folder), state)
+
+
+def decoded_once(spark: SparkSession, files: DataFrame, state: str = settings.STATE, path: str | None = None) -> DataFrame:
+    """The decoded files as a table, so that a job that uses them several times decodes them once.
+
+    Written to ``path``, by default a new folder under the shared work folder.
+    """
+    path = path or work_path(spark, "decoded-reports")
+    decoded_files(files, state).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
@@ -53,10 +63,7 @@ def run_batch_transform(spark: SparkSession, files: DataFrame, state: str = sett
     files failed, rows written) are written there as ``failures`` and
     ``summary``.
     """
-    decoded = decoded_files(files, state)
-    target = files_table or work_path(spark, "decoded-reports")
-    decoded.write.mode("overwrite").parquet(target)
-    stored = spark.read.parquet(target)
+    stored = decoded_once(spark, files, state, files_table)
     facts = reshape.unpivot_facts(stored)
     if output_csv:
         storage.write_csv(facts, output_csv)

@@ -272,16 +272,14 @@ def report_files_only(files: DataFrame, suffix: str = ".xlsx") -> DataFrame:
     return files.filter(F.col("path").endswith(suffix))
 
 
-def decode_reports(files: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def decode_reports(files: DataFrame) -> DataFrame:
     """Decode every workbook of a listing into one ``sheets`` row per file.
 
     ``files`` has the columns of a binary-file listing (path,
     modification_time, content). The decode runs in Python workers on the
-    executors, batch by batch through Arrow. Decoding costs far more CPU per
-    byte than scanning, so when the listing arrives in fewer splits than
-    ``min_partitions`` (default: the cluster's parallelism) it is spread
-    round-robin first; a large listing already has enough splits and is
-    decoded where it is read, without a shuffle.
+    executors, batch by batch through Arrow. Decoding costs far more than
+    moving the bytes, so adaptive execution first deals the files out in
+    partitions of even size, by the same rule for a listing of any size.
     """
     listing = files.select(
         "path",
@@ -289,21 +287,10 @@ def decode_reports(files: DataFrame, min_partitions: int | None = None) -> DataF
         "content",
     )
     if not files.isStreaming:
-        splits, parallelism = _splits_and_parallelism(listing)
-        wanted = min_partitions or parallelism
-        if splits is not None and wanted and splits < wanted:
-            listing = listing.repartition(wanted)
+        listing = listing.hint("rebalance")
     return listing.mapInArrow(_decode_batches, schemas.SHEETS)
 
 
-def _splits_and_parallelism(df: DataFrame) -> tuple[int | None, int | None]:
-    """Input splits of a plan and the cluster's parallelism; (None, None) where the session exposes neither."""
-    try:
-        return df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return None, None
-
-
 def scan_report_folder(spark: SparkSession, folders: str | list[str], glob: str = "*.xlsx",
                        recursive: bool = False) -> DataFrame:
     """List the report files of one or more landing folders as a binary-file scan.
