@@ -88,7 +88,9 @@ def ingest_new_files(spark: SparkSession, listing: DataFrame, store: IngestStore
     """
     seen = store.ledger(spark).filter(F.col("path").isNotNull()).select("path", "modification_time")
     reports = listing.filter(F.col("path").endswith(".xlsx"))
-    new_files = reports.join(seen, ["path", "modification_time"], "left_anti")
+    # The ledger meets only the files' names; contents are fetched for what is new.
+    new_names = reports.select("path", "modification_time").join(seen, ["path", "modification_time"], "left_anti")
+    new_files = reports.join(new_names, ["path", "modification_time"], "left_semi")
     batch = ingest.run_batch_transform(spark, new_files, state)
     files = batch.files.count()
     if files == 0:
