@@ -105,7 +105,7 @@ def test_merge_matches_python(spark, case, scratch):
     from regmarket.sources import tables
     folder, files = case
     batch_id = "2026-07-01T00:00:00.000000"
-    counting, newest = [], {}
+    newest = {}
     for f in files:
         if f["error"] is not None:
             continue
@@ -114,15 +114,14 @@ def test_merge_matches_python(spark, case, scratch):
         period = re.search(r"\(([A-Za-z]+)[,\s]+(\d{4})\)", title)
         key = (office.group(1).strip() if office else "UNKNOWN",
                period.group(1).upper() if period else "UNKNOWN", period.group(2) if period else "UNKNOWN")
-        if "UNKNOWN" in key:
-            counting.append(f)
-        elif key not in newest or (f["time"], f["path"]) > (newest[key]["time"], newest[key]["path"]):
+        key = title if "UNKNOWN" in key else key
+        if key not in newest or (f["time"], f["path"]) > (newest[key]["time"], newest[key]["path"]):
             newest[key] = f
-    counting += list(newest.values())
     old = pq.read_table(f"{folder}/loaded_facts.parquet").to_pylist()
     expected = Counter(tuple(r[c] for c in ("title", "rto", "brand", "fuel", "count", "month", "year", "batch_id"))
-                       for r in old if (r["rto"], r["month"], r["year"]) not in newest)
-    for f in counting:
+                       for r in old if (r["title"] if {r["rto"], r["month"], r["year"]} & {"UNKNOWN", None}
+                                        else (r["rto"], r["month"], r["year"])) not in newest)
+    for f in newest.values():
         expected.update(fact + (batch_id,) for fact in f["facts"])
     merged = stored.upsert_facts(spark, tables.stored_facts(spark, folder), tables.report_files(spark, folder),
                                  batch_id, f"{scratch}/merged")
