@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regmarket.operators import clusters, forecast, quality
+from regmarket.operators import clusters, forecast, history, quality
 from regmarket.operators import registrations as reg
 from regmarket.operators.enrich import enrich_facts
-from regmarket.plans import dashboard, settings
-from regmarket.session import checkpoint_root
+from regmarket.plans import dashboard, ingest, settings
+from regmarket.session import checkpoint_root, work_path
 from regmarket.sources import tables
+from regmarket.sources.versions import VersionedTable
 
 
 def monthly_history(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
@@ -36,6 +37,13 @@ def forecast_backtest(spark: SparkSession, folder: str, state: str = settings.ST
     return forecast.backtest_last_month(monthly_history(spark, folder, state), half_life)
 
 
+def market_history(spark: SparkSession, folder: str, state: str = settings.STATE, path: str | None = None) -> DataFrame:
+    """Publish the monthly history of the whole period as the table at ``path``, for the dashboard."""
+    rows = history.market_history(ingest.decoded_reports(spark, folder, state), tables.stored_facts(spark, folder),
+                                  tables.registrations(spark, folder), tables.maker_aliases(spark, folder), state)
+    return VersionedTable(spark, path or work_path(spark, "market-history")).replace(rows)
+
+
 def office_fuel_mix_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Offices grouped by their fuel-label and maker mixes."""
     return clusters.office_fuel_mix_clusters(tables.stored_facts(spark, folder), dashboard.facts(spark, folder), k, seed)

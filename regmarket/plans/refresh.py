@@ -5,20 +5,25 @@ maker, fuel class, month). The job therefore reads the stored table once,
 aggregates it to that cube - one row per office, maker, fuel class and month,
 far smaller than the facts - writes the cube, and derives every table from
 the written cube. The dashboard operators work unchanged on the cube because
-it keeps the facts' column names. Each table is written to its own folder
-under the output root, where the page reads it.
+it keeps the facts' column names.
+
+Each run writes its tables to new folders. The list of them is a table of its
+own under the output root, replaced in one step once all are written, so the
+page always finds the tables of one run.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regmarket.operators import dashboard as d
 from regmarket.plans import dashboard, settings
 from regmarket.session import work_path
+from regmarket.sources.versions import VersionedTable
 
 CUBE_KEYS = ["rto", "brand", "fuel", "date", "month_year"]
 
@@ -27,7 +32,7 @@ def facts_cube(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*CUBE_KEYS).agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def dashboard_tables(cube: DataFrame, brand: str, focus, years=(), labels=()) -> dict[str, DataFrame]:
+def dashboard_tables(cube: DataFrame, brand: str, focus, years=()) -> dict[str, DataFrame]:
     """Every dashboard table, computed from the cube."""
     return {
         "kpis": d.headline_kpis(cube, brand),
@@ -53,28 +58,55 @@ def dashboard_tables(cube: DataFrame, brand: str, focus, years=(), labels=()) ->
 
 def publish_dashboard(spark: SparkSession, facts: DataFrame, out_root: str, brand: str = settings.FOCUS_BRAND,
                       focus=settings.FOCUS_MAKERS, parallel_writes: int = 4) -> DataFrame:
-    """Write the cube and every dashboard table under ``out_root``; return what was published."""
-    cube_path = f"{out_root}/cube"
-    facts_cube(facts).write.mode("overwrite").parquet(cube_path)
-    cube = spark.read.parquet(cube_path)
-    tables = dashboard_tables(cube, brand, focus)
+    """Write the cube and every dashboard table under ``out_root``; return what was published.
+
+    The same list, (table, rows, path), is what :func:`published_tables` finds.
+    """
+    run = f"{out_root}/run-{uuid.uuid4().hex[:12]}"
+    facts_cube(facts).write.parquet(f"{run}/cube")
+    tables = dashboard_tables(spark.read.parquet(f"{run}/cube"), brand, focus)
 
     def write(item):
         name, table = item
-        path = f"{out_root}/{name}"
-        table.write.mode("overwrite").parquet(path)
-        return name, path
+        written = Observation()
+        table.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{run}/{name}")
+        return name, written.get["rows"], f"{run}/{name}"
 
     # The tables are independent small jobs over the cube; submitting them
     # from several threads lets the scheduler run them side by side.
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        written = list(pool.map(write, tables.items()))
-    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table"), "rows", F.lit(path).alias("path")) for name, path in written]
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+        listing = list(pool.map(write, tables.items()))
+    return VersionedTable(spark, f"{out_root}/published").replace(
+        spark.createDataFrame(listing, "table string, rows bigint, path string").coalesce(1))
+
+
+def published_tables(spark: SparkSession, out_root: str) -> DataFrame:
+    """The tables of the last complete refresh: (table, rows, path)."""
+    return VersionedTable(spark, f"{out_root}/published").read()
+
+
+def raw_data_view(facts: DataFrame, years=(), labels=None) -> DataFrame:
+    """The facts of the chosen month labels; every row if none is chosen.
+
+    Without ``labels`` all months of the chosen years count as chosen.
+    """
+    if labels is None:
+        offered = d.distinct_periods(facts, years).select("month_year").distinct()
+        return facts if offered.isEmpty() else facts.join(offered, "month_year", "left_semi").select(*facts.columns)
+    return d.filter_periods(facts, labels)
+
+
+def publish_raw_data_view(spark: SparkSession, folder: str, years=settings.RAW_DATA_YEARS, labels=None,
+                          out_root: str | None = None) -> DataFrame:
+    """Publish the page's raw-data table for the chosen years and months, and the choices on offer.
+
+    Under ``out_root`` the page finds ``raw_data``, and in date order ``years``
+    and ``months`` (of the chosen years).
+    """
+    root, facts = out_root or work_path(spark, "raw-data"), dashboard.facts(spark, folder)
+    VersionedTable(spark, f"{root}/years").replace(d.distinct_years(facts).coalesce(1))
+    VersionedTable(spark, f"{root}/months").replace(d.distinct_periods(facts, years).coalesce(1))
+    return VersionedTable(spark, f"{root}/raw_data").replace(raw_data_view(facts, years, labels))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, out_root: str | None = None,

@@ -17,6 +17,9 @@ FOCUS_MAKERS = ("KESTREL MOTORS", "ORBIS AUTO", "MERIDIAN MOTOR INDIA LTD")
 # Months the downloader requests: July 2025 to June 2026.
 REQUESTED_MONTHS = ((2025, 7), (2026, 6))
 
+# Years shown in the page's raw-data table until the reader chooses others.
+RAW_DATA_YEARS = (2025,)
+
 # Periods compared by the market-share shift: January to September of two years.
 SHIFT_PERIOD_A = ("2024-01-01", "2024-09-30")
 SHIFT_PERIOD_B = ("2025-01-01", "2025-09-30")
