@@ -140,7 +140,7 @@ def report_manifest(offices: DataFrame, state: str, months: list[tuple[int, int]
 
 
 def received_reports(files: DataFrame) -> DataFrame:
-    """(office label, year, month) of every usable report, for matching against the manifest.
+    """(office label, year, month, downloaded_at) of the usable reports, for matching against the manifest.
 
     The office is the parsed label with each U+00A0 turned into a space; the
     month may be a three-letter or a full English name in any case.
@@ -148,9 +148,9 @@ def received_reports(files: DataFrame) -> DataFrame:
     return (usable(files)
             .select(F.regexp_replace("rto", "\u00a0", " ").alias("office_label"),
                     F.col("year").try_cast("int").alias("year"),
-                    month_number_loose(F.col("month")).alias("month"))
+                    month_number_loose(F.col("month")).alias("month"), "modification_time")
             .filter(F.col("year").isNotNull() & F.col("month").isNotNull())
-            .distinct())
+            .groupBy("office_label", "year", "month").agg(F.max("modification_time").alias("downloaded_at")))
 
 
 def missing_reports(manifest: DataFrame, files: DataFrame) -> DataFrame:
@@ -161,6 +161,28 @@ def missing_reports(manifest: DataFrame, files: DataFrame) -> DataFrame:
             .orderBy("office_code", "year", "month"))
 
 
+def download_plan(manifest: DataFrame, files: DataFrame, records: DataFrame,
+                  classes=defaults.CAR_CLASSES) -> DataFrame:
+    """The manifest's reports to download next: missing ones, and those with newer records since.
+
+    ``new_records`` counts the office's current car records of the month that
+    reached the feed after the report's last download, or all of them if it
+    never arrived.
+    """
+    keys = ["office_code", "year", "month"]
+    planned = manifest.join(received_reports(files), ["office_label", "year", "month"], "left")
+    cars = records.filter(F.col("vehicle_class").isin(list(classes))).select(
+        "office_code", F.year("registered_at").alias("year"), F.month("registered_at").alias("month"), "received_at")
+    newer = F.col("received_at").isNotNull() & F.coalesce(F.col("received_at") > F.col("downloaded_at"), F.lit(True))
+    return (planned.join(cars, keys, "left").groupBy("office_code", "office_label", "year", "month", "downloaded_at")
+            .agg(F.count_if(newer).cast("bigint").alias("new_records"))
+            .filter(F.col("downloaded_at").isNull() | (F.col("new_records") > 0))
+            .select("office_code", "office_label", "year", "month",
+                    F.when(F.col("downloaded_at").isNull(), "missing").otherwise("changed").alias("reason"),
+                    "downloaded_at", "new_records")
+            .orderBy(*keys))
+
+
 def office_report_completeness(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Per office: reports expected, reports received, and the fraction received."""
     received = received_reports(files).withColumn("_received", F.lit(True))

@@ -99,12 +99,17 @@ def convert_report(spark: SparkSession, folder: str, path: str | None = None, st
     ``path`` must be a listing path; a path not in the listing raises
     ``ValueError``, and a failing file raises ``ValueError`` naming the file
     and the reason. With ``output_csv`` the facts are written there as CSV
-    (a ``<name>_tabular.csv`` folder is the usual choice). Without ``path``
-    every report is converted, each file on its own.
+    (a ``<name>_tabular.csv`` folder is the usual choice). Without ``path`` the
+    latest download that can be converted is taken.
     """
     listing = tables.report_files(spark, folder)
     if path is None:
-        return reshape.unpivot_facts(decoded_files(listing, state))
+        usable = decoded_once(spark, listing, state).filter(F.col("error").isNull())
+        newest = usable.agg(F.max(F.struct("modification_time", "path"))["path"]).first()[0]
+        facts = reshape.unpivot_facts(usable.filter(F.col("path") == newest))
+        if output_csv:
+            storage.write_csv(facts, output_csv)
+        return facts
     one = decoded_files(listing.filter(F.col("path") == F.lit(path)), state)
     status = one.select("error").collect()
     if not status:
@@ -184,6 +189,13 @@ def missing_reports(spark: SparkSession, folder: str, state: str = settings.STAT
     return reports.missing_reports(_manifest(spark, folder, state, months), decoded_reports(spark, folder, state))
 
 
+def download_plan(spark: SparkSession, folder: str, state: str = settings.STATE,
+                  months=settings.REQUESTED_MONTHS) -> DataFrame:
+    """The office-month reports to download next, and why."""
+    return reports.download_plan(_manifest(spark, folder, state, months), decoded_reports(spark, folder, state),
+                                 reg.dedup_registrations(tables.registrations(spark, folder)))
+
+
 def office_report_completeness(spark: SparkSession, folder: str, state: str = settings.STATE,
                                months=settings.REQUESTED_MONTHS) -> DataFrame:
     return reports.office_report_completeness(_manifest(spark, folder, state, months),
