@@ -18,9 +18,13 @@ FEED_COLUMNS = ["reg_id", "registered_at", "received_at", "office_code", "state"
                 "vehicle_class", "maker", "fuel"]
 
 
-def dedup_registrations(feed: DataFrame) -> DataFrame:
+def dedup_registrations(feed: DataFrame, last_column: str = "fuel") -> DataFrame:
     """One current record per registration: the one received last.
 
+    Callers that need only the columns up to ``last_column`` name it, and the
+    others are not read. This cannot change which values win, since ties are
+    broken column by column in the same order.
+
     Re-sent copies are identical, and a correction arrives later, so the
     greatest ``received_at`` wins; ties between records that differ are broken
     field by field, greatest first with NULL lowest. ``max`` over a struct led
@@ -28,11 +32,11 @@ def dedup_registrations(feed: DataFrame) -> DataFrame:
     every task before the shuffle, so a registration re-sent very many times
     still reaches the shuffle as one row per task.
     """
-    rest = [c for c in FEED_COLUMNS if c not in ("reg_id", "received_at")]
+    wanted = FEED_COLUMNS[:FEED_COLUMNS.index(last_column) + 1]
+    rest = [c for c in wanted if c not in ("reg_id", "received_at")]
     latest = F.max(F.struct("received_at", *rest)).alias("_r")
     return (feed.groupBy("reg_id").agg(latest)
-            .select("reg_id", "_r.registered_at", "_r.received_at", "_r.office_code", "_r.state",
-                    "_r.vehicle_class", "_r.maker", "_r.fuel"))
+            .select("reg_id", *[f"_r.{c}" for c in wanted[1:]]))
 
 
 def late_registrations(records: DataFrame, grace_days: int = 5) -> DataFrame:

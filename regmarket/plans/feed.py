@@ -14,7 +14,8 @@ def registrations_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_registrations(spark: SparkSession, folder: str, grace_days: int = 5) -> DataFrame:
-    return reg.late_registrations(registrations_dedup(spark, folder), grace_days)
+    records = reg.dedup_registrations(tables.registrations(spark, folder), "office_code")
+    return reg.late_registrations(records, grace_days)
 
 
 def daily_registrations(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def approx_distinct_registrations(spark: SparkSession, folder: str, rsd: float =
 
 
 def approx_office_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reg.approx_office_volume_quantiles(registrations_dedup(spark, folder))
+    return reg.approx_office_volume_quantiles(reg.dedup_registrations(tables.registrations(spark, folder), "office_code"))
 
 
 def approx_top_makers(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
