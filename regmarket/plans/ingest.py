@@ -139,13 +139,41 @@ def union_reports(*raws: DataFrame) -> DataFrame:
 def write_csv_per_report(files: DataFrame, root: str) -> None:
     """Write each report's facts as its own CSV folder under ``root``, named ``<file stem>_tabular``.
 
-    One partitioned write: the file stem is the partition column, so every
-    report's rows land in their own folder without a per-file loop.
+    One partitioned write: the report's folder and its file stem are the
+    partition columns, so every report's rows land in their own folder without
+    a per-file loop, and reports of one name in two folders stay apart.
     """
     facts = reshape.unpivot_facts(files, keep=["path"])
     stem = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.xlsx$", "")
-    storage.write_csv(facts.withColumn("report", F.concat(stem, F.lit("_tabular"))).drop("path"), root,
-                      partition_by=["report"])
+    folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    storage.write_csv(facts.withColumn("folder", folder).withColumn("report", F.concat(stem, F.lit("_tabular")))
+                      .drop("path"), root, partition_by=["folder", "report"])
+
+
+def convert_landing_files(spark: SparkSession, files: DataFrame, csv_root: str, failures_path: str,
+                          state: str = settings.STATE) -> DataFrame:
+    """Convert every report of a landing listing to its own CSV and account for every file.
+
+    Returns (path, outcome, rows, units), one row per file found: ``skipped``
+    if it is no ``.xlsx`` file, ``failed``, ``no_rows`` or ``converted``. The
+    failed files are written to ``failures_path`` with the reason.
+    """
+    decoded = decoded_once(spark, files, state)
+    write_csv_per_report(decoded, csv_root)
+    reshape.failed_reports(decoded).write.mode("overwrite").parquet(failures_path)
+    units = F.aggregate("facts", F.lit(0).cast("bigint"), lambda total, fact: total + fact["count"])
+    results = decoded.select("path", "error", F.coalesce(F.size("facts"), F.lit(0)).alias("n"), units.alias("units"))
+    outcome = (F.when(~F.col("path").endswith(".xlsx"), "skipped").when(F.col("error").isNotNull(), "failed")
+               .when(F.col("n") > 0, "converted").otherwise("no_rows"))
+    return files.select("path").join(results, "path", "left").select(
+        "path", outcome.alias("outcome"), F.greatest(F.coalesce("n", F.lit(0)), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
+
+
+def landing_folder_conversion(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+    """Convert every file of the folder's listing, see :func:`convert_landing_files`."""
+    return convert_landing_files(spark, tables.report_files(spark, folder), work_path(spark, "report-csv"),
+                                 work_path(spark, "report-failures"), state)
 
 
 def tabular_csv_path(report_path: str) -> str:

@@ -19,6 +19,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -296,17 +297,33 @@ def scan_report_folder(spark: SparkSession, folders: str | list[str], glob: str
     """List the report files of one or more landing folders as a binary-file scan.
 
     Not recursive by default, as a landing folder holds one run's downloads.
-    The binary-file source matches ``glob`` case-sensitively, skips names that
-    start with ``_`` or ``.``, and returns no row for a zero-byte file; use the
-    stored listing table when empty downloads must be reported too.
+    ``glob`` is case-sensitive, and names that start with ``_`` or ``.`` are
+    skipped. Empty downloads are listed too, with length 0: the binary-file
+    source leaves them out, so their names come from the folder's own listing.
     """
     paths = [folders] if isinstance(folders, str) else list(folders)
     reader = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
               .option("recursiveFileLookup", str(recursive).lower()))
-    scanned = reader.load(paths)
+    scanned = reader.load(paths).unionByName(_empty_files(spark, paths, glob, recursive))
     return scanned.select(
         "path",
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         "length",
         "content",
     )
+
+
+def _empty_files(spark: SparkSession, folders: list[str], glob: str, recursive: bool) -> DataFrame:
+    """The zero-byte files of the folders as rows of the binary-file source."""
+    found = []
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, recursive)
+        while files.hasNext():
+            file = files.next()
+            name = file.getPath().getName()
+            if file.getLen() == 0 and fnmatchcase(name, glob) and name[0] not in "_.":
+                found.append((file.getPath().toString(), file.getModificationTime()))
+    return spark.createDataFrame(found, "path string, time long").select(
+        "path", F.timestamp_millis("time").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").alias("content"))

@@ -1,7 +1,9 @@
 """Decoding report workbooks and turning them into facts."""
 
-import zipfile
+import glob
 import io
+import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,7 +159,6 @@ def test_batch_job_writes_csv_and_reads_back(spark, scratch):
 
 
 def test_binary_file_scan(spark, scratch):
-    import os
     os.makedirs(f"{scratch}/land/sub")
     with open(f"{scratch}/land/a.xlsx", "wb") as f:
         f.write(build_workbook(SAMPLE))
@@ -220,3 +221,20 @@ def test_batch_run_report(spark, scratch):
                                run_report_path=f"{scratch}/run")
     assert tuple(spark.read.parquet(f"{scratch}/run/summary").first()) == (2, 1, 6)
     assert [r["path"] for r in spark.read.parquet(f"{scratch}/run/failures").collect()] == ["file:/in/z.xlsx"]
+
+
+def test_every_landed_file_is_accounted_for(spark, scratch):
+    good = build_workbook(SAMPLE)
+    for folder, name, content in [("x", "r.xlsx", good), ("y", "r.xlsx", good), ("y", "empty.xlsx", b""), ("y", "bad.xlsx", b"<html>"),
+                                  ("x", "half.crdownload", b"PK")]:
+        os.makedirs(f"{scratch}/land/{folder}", exist_ok=True)
+        with open(f"{scratch}/land/{folder}/{name}", "wb") as file:
+            file.write(content)
+    listing = workbooks.scan_report_folder(spark, f"{scratch}/land", glob="*", recursive=True)
+    rows = ingest.convert_landing_files(spark, listing, f"{scratch}/csv", f"{scratch}/failed").collect()
+    outcomes = {"/".join(row.path.split("/")[-2:]): row.outcome for row in rows}
+    assert len(rows) == 5 and outcomes == {"x/r.xlsx": "converted", "y/r.xlsx": "converted", "y/empty.xlsx": "failed",
+                                           "y/bad.xlsx": "failed", "x/half.crdownload": "skipped"}
+    csvs = {os.path.dirname(path) for path in glob.glob(f"{scratch}/csv/*/*/*.csv")}
+    assert len(csvs) == 2 and all(path.endswith("report=r_tabular") for path in csvs)
+    assert spark.read.parquet(f"{scratch}/failed").count() == 2
