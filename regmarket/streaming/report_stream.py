@@ -41,6 +41,11 @@ class ReportStreamStore:
     def failures(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.FAILURES).parquet(self.failures_path).select("path", "error")
 
+    def dead_letters(self, spark: SparkSession) -> DataFrame:
+        """The failed files, to be fetched again, with the number of the micro-batch that saw each."""
+        failed = spark.read.schema("path string, error string, epoch long").parquet(self.failures_path)
+        return failed.select("path", "error", F.col("epoch").alias("micro_batch"))
+
 
 def _overwrite_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     (df.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
