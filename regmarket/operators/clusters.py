@@ -21,38 +21,22 @@ def _shares(df: DataFrame, key: str, feature: Column, prefix: str) -> DataFrame:
                       F.try_divide(F.col("_n").cast("double"), total.cast("double")).alias("share"))
 
 
-def office_mix_features(stored: DataFrame, facts: DataFrame, top_makers: int = 10, max_fuels: int = 50) -> DataFrame:
-    """(rto, feature, share) rows: the office's shares by raw fuel label and by leading maker.
-
-    The fuel labels kept are the ``max_fuels`` largest overall and the makers
-    the ``top_makers`` largest overall (both from a top-k); every other label
-    or maker is pooled into one '(other)' feature, so each office's shares
-    still sum to 1.
-    """
-    rows = stored.filter(F.col("rto").isNotNull() & (F.col("count") > 0))
-    fuel = F.coalesce(F.col("fuel"), F.lit(OTHER))
-    fuel_totals = rows.groupBy(fuel.alias("fuel_label")).agg(F.sum("count").alias("_n"))
-    kept_fuels = fuel_totals.orderBy(F.desc("_n"), "fuel_label").limit(max_fuels).select("fuel_label")
-    fuels = (rows.select("rto", "count", fuel.alias("fuel_label"))
-             .join(kept_fuels.withColumn("_kept", F.lit(True)), "fuel_label", "left")
-             .withColumn("fuel_label", F.when(F.col("_kept"), F.col("fuel_label")).otherwise(F.lit(OTHER))))
-    dated = facts.filter(F.col("rto").isNotNull() & (F.col("count") > 0))
-    maker = F.coalesce(F.col("brand"), F.lit(OTHER))
-    maker_totals = dated.groupBy(maker.alias("maker")).agg(F.sum("count").alias("_n"))
-    kept_makers = maker_totals.orderBy(F.desc("_n"), "maker").limit(top_makers).select("maker")
-    makers = (dated.select("rto", "count", maker.alias("maker"))
-              .join(kept_makers.withColumn("_kept", F.lit(True)), "maker", "left")
-              .withColumn("maker", F.when(F.col("_kept"), F.col("maker")).otherwise(F.lit(OTHER))))
-    return (_shares(fuels, "rto", F.col("fuel_label"), "fuel:")
-            .unionByName(_shares(makers, "rto", F.col("maker"), "maker:")))
+def office_mix_features(stored: DataFrame, facts: DataFrame) -> DataFrame:
+    """(rto, feature, share) rows: the office's shares by raw fuel label and by maker, without either as '(other)'."""
+    fuels = stored.filter(F.col("rto").isNotNull() & (F.col("count") > 0))
+    makers = facts.filter(F.col("rto").isNotNull() & (F.col("count") > 0))
+    return (_shares(fuels, "rto", F.coalesce(F.col("fuel"), F.lit(OTHER)), "fuel:")
+            .unionByName(_shares(makers, "rto", F.coalesce(F.col("brand"), F.lit(OTHER)), "maker:")))
 
 
 def cluster_offices(features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """k-means over the offices' share vectors (Spark ML, distributed).
 
-    Feature positions come from a dense rank over the distinct feature names
-    (a few dozen), and each office's vector is built from its own rows, so no
-    office-by-feature table is pivoted on the driver.
+    Feature positions come from a dense rank over the distinct feature names,
+    and each office's vector is built from its own rows, so no
+    office-by-feature table is pivoted on the driver. With fewer than two
+    offices or clusters everything is cluster 0, and there are never more
+    clusters than offices.
     """
     checkpoint_root(features.sparkSession)
     names = features.select("feature").distinct()
@@ -77,7 +61,8 @@ def cluster_offices(features: DataFrame, k: int = 4, seed: int = 7, max_iter: in
 
 def office_fuel_mix_clusters(stored: DataFrame, facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Each office's cluster with the figures that describe it: EV share, leading fuel label and maker."""
-    features = office_mix_features(stored, facts)
+    checkpoint_root(facts.sparkSession)
+    features = office_mix_features(stored, facts).checkpoint()
     clusters = cluster_offices(features, k, seed)
     ev = (facts.filter(F.col("rto").isNotNull()).groupBy("rto")
           .agg(F.sum("count").alias("total_vehicles"),
@@ -101,12 +86,13 @@ NAME_NOISE_WORDS = ("LTD", "LIMITED", "PVT", "PRIVATE", "INC", "CORP", "CORPORAT
 def name_key(name) -> Column:
     """A maker name reduced to its distinguishing words.
 
-    Upper-cased, '&' read as 'AND', punctuation turned into spaces, legal-form
+    Upper-cased, '&' read as 'AND', punctuation turned into spaces (letters of
+    every script stay), legal-form
     words dropped and spaces collapsed.
     """
     text = F.upper(strip_unicode(name))
     text = F.regexp_replace(text, "&", " AND ")
-    text = F.regexp_replace(text, r"[^A-Z0-9 ]", " ")
+    text = F.regexp_replace(text, r"[^\p{L}\p{M}\p{N} ]", " ")
     words = F.filter(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " "),
                      lambda w: (w != "") & ~w.isin(list(NAME_NOISE_WORDS)))
     key = F.array_join(words, " ")
