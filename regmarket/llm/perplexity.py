@@ -49,15 +49,19 @@ def packed(documents: DataFrame) -> DataFrame:
     """
     key = documents.schema["key"].dataType.simpleString()
 
+    def slices(batch):
+        part = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        return (batch.slice(start, end - start) for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=False))
+
     def pack(batches):
         for batch in batches:
-            left_out = batch.column("deleted").to_numpy(zero_copy_only=False)
-            for deleted in (False, True):
-                rows = batch.filter(pa.array(left_out == deleted))
-                part = np.cumsum(pc.binary_length(rows.column("text")).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
-                starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
-                for start, end in zip(starts, [*starts[1:], rows.num_rows], strict=False):
-                    yield _chunk(rows.slice(start, end - start), deleted)
+            for part in slices(batch):
+                counted = part.filter(pc.invert(part.column("deleted")))
+                if counted.num_rows:
+                    yield _chunk(counted, False)
+            for part in slices(batch.filter(batch.column("deleted"))):
+                yield _chunk(part, True)
     chunks = documents.select("key", "held_out", "deleted", as_bytes("text").alias("text")).mapInArrow(
         pack, f"deleted boolean, keys array<{key}>, held_out array<boolean>, tokens binary, words binary, n_tokens long")
     return stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
