@@ -10,10 +10,11 @@ from importlib import resources
 
 
 def read(name: str) -> str:
-    """The text of ``<name>.sql``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The text of ``<name>.sql``, after that of ``_facts.sql`` where the file says that it follows it."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return read("_facts") + text if text.startswith("-- Follows _facts.sql") else text
 
 
 def names() -> list[str]:
     """Every query with a reference SQL file."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name[0] != "_")
