@@ -64,7 +64,8 @@ class Element:
         self.furniture = (
             tag in _FURNITURE or tag == "header" and not self.in_article or role in _ROLES or "hidden" in found
             or found.get("aria-hidden", "").lower() == "true" or "display:none" in found.get("style", "").replace(" ", "")
-            or tag not in ("html", "body") and not self.main and bool(_SIGNS.search(found.get("class", "")) or _SIGNS.search(found.get("id", "")))
+            or tag not in ("html", "body") and not self.main
+            and bool(_SIGNS.search(found.get("class", "")) or _SIGNS.search(found.get("id", "")))
             or tag == "article" and self.in_article and bool(_SIGNS.search(found.get("class", ""))))
 
 
