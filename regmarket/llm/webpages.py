@@ -14,6 +14,7 @@ article are never candidates for the same reason: near copies share them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -29,7 +30,7 @@ from regmarket.sources.tables import read_table
 MIN_PAGES = 3
 MIN_SHARE = 0.1
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'=]++|=\s*+"[^"]*"|=\s*+'[^']*'|["'=])*+)>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'=]++|=\s*+"[^"]*"|=\s*+'[^']*'|["'=])*+)(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
 _RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -70,10 +71,19 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The tree of a page. Unclosed and stray tags are put right roughly as browsers do."""
+    """The tree of a page. Unclosed and stray tags are put right roughly as browsers do.
+
+    A tag that the page breaks off in is dropped, but a last ``a<b`` is text.
+    """
     root = Element("html", "", None)
-    stack, at = [root], 0
+    stack, at, opened = [root], 0, Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(one.tag for one in stack[depth:])
+        del stack[depth:]
     while match := _TAG.search(html, at):
+        if match[2] and match[0][-1] != ">" and not match[1] and "=" not in match[3]:
+            break
         if match.start() > at:
             stack[-1].children.append(html[at:match.start()])
         at = match.end()
@@ -81,14 +91,14 @@ def parse(html: str) -> Element:
         if not tag:
             continue
         if closing:
-            depth = next((n for n in range(len(stack) - 1, 0, -1) if stack[n].tag == tag), 0)
+            depth = next((n for n in range(len(stack) - 1, 0, -1) if stack[n].tag == tag), 0) if opened[tag] > 0 else 0
             if depth and (tag not in _INLINE or all(one.tag in _INLINE for one in stack[depth:])):
-                del stack[depth:]
+                close(depth)
             continue
         closes = _CLOSED_BY.get(tag, {"p"} if tag not in _INLINE and tag not in _VOID else ())
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if any(opened[one] > 0 for one in closes) else ():
             if stack[depth].tag in closes:
-                del stack[depth:]
+                close(depth)
                 break
             if stack[depth].tag in _SCOPES:
                 break
@@ -99,6 +109,7 @@ def parse(html: str) -> Element:
             at = end.start() if end else len(html)
         if tag not in _VOID and not match[3].endswith("/"):
             stack.append(element)
+            opened[tag] += 1
     if at < len(html):
         stack[-1].children.append(html[at:])
     return root

@@ -16,6 +16,8 @@ from regmarket.llm import webpages
     ("<p title='a > b'>quoted</p> 1 < 2 &lt;b&gt;", "quoted 1 < 2 <b>"),
     ("<main><p>m</p></main><p>outside</p>", "m"), ("<p>" * 3000 + "deep", "deep"), ("<div>" * 3000 + "deep", "deep"),
     ("<article class='article comment-count'>kept</article>", "kept"), ("</p></div>a<b", "a<b"),
+    ("<p>cut off<a href='x", "cut off"), ("<p>cut off</di", "cut off"), ("<p>cut off<!-- no", "cut off"),
+    ("<span>" * 50_000 + "deep", "deep"), ("<font>x" * 20_000 + "</p>" * 20_000, "x" * 20_000), ("<a b='" * 30_000, ""),
 ])
 def test_main_text(html, text):
     assert webpages.main_text(html, set()) == text
