@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from regmarket.llm.texts import checkpointed, word_count
+from regmarket.llm.texts import checkpointed, word_bounds, word_count
 from regmarket.operators.ordering import number_rows, running_total
 from regmarket.sources.tables import read_table
 
@@ -109,8 +109,9 @@ def mixed_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     """The mixed collection: the scheduled pieces of all documents with their texts.
 
     One row per piece: ``slot`` (the mix is read in this order), doc_id, source,
-    text, ``first_word`` and ``n_words``. Identical rows are mixed as one
-    document. A row's further columns stay out.
+    text, ``first_word`` and ``n_words``. A piece keeps the white space between
+    its words, line breaks included. Identical rows are mixed as one document. A
+    row's further columns stay out.
     """
     key = F.xxhash64("doc_id", "source", text)
     distinct = documents.select("doc_id", "source", key.alias("key"), word_count(F.col(text)).alias("words")).distinct()
@@ -125,8 +126,9 @@ def mixed_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     def cut(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         found = []
         for text, pieces in zip(texts, wanted, strict=True):
-            words = text.as_py().split()
-            found.append([b" ".join(words[one["first_word"]:one["first_word"] + one["n_words"]]).decode()
+            text = text.as_py()
+            starts, ends = word_bounds(text)
+            found.append([text[starts[one["first_word"]]:ends[one["first_word"] + one["n_words"] - 1]].decode()
                           for one in pieces.as_py()])
         return pa.array(found, pa.list_(pa.string()))
     cuts = F.arrays_zip("pieces", cut(F.col("text").cast("binary"), F.col("pieces")).alias("text"))

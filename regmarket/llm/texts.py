@@ -8,6 +8,7 @@ UTF-8 bytes.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ def each_text(column: pa.Array):
     return (value.as_py() or b"" for value in column)
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end, in bytes."""
+    codes = np.frombuffer(text, np.uint8)
+    in_word = np.concatenate(([False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    return edges[::2], edges[1::2]
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text column, 0 for NULL; runs in the JVM."""
     trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), rf"^{SPACES}|{SPACES}$", "")

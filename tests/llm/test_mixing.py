@@ -65,6 +65,16 @@ def test_every_stretch_of_the_mix_has_its_share(spark, collection):
         assert abs(early - all_words / 2) <= 3 * mixing.BLOCK_WORDS
 
 
+def test_pieces_keep_line_breaks(spark):
+    text = "\n ".join(f"line {n}\tends\n\nhere" for n in range(100))
+    mix = mixing.mixed_texts(spark.createDataFrame([(1, f" {text}\n", "a")], "doc_id long, text string, source string"))
+    pieces = {row.first_word: row.text for row in mix.collect()}
+    at = 0
+    for first in sorted(pieces):
+        at = text.index(pieces[first], at) + len(pieces[first])
+    assert at == len(text) and "".join("".join(pieces[first].split()) for first in sorted(pieces)) == "".join(text.split())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mixed_texts(docs).collect() == []
