@@ -116,7 +116,7 @@ def cheapest_order(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text:
     share = min(1.0, sample_rows / max(1, documents.count()))
     figures = (documents.select(as_bytes(text)).sample(share, seed=1)
                .mapInArrow(measured, "rule long, cost double, rejected double")
-               .groupBy("rule").agg((F.sum("rejected") / F.sum("cost")).alias("gain")).collect())
+               .groupBy("rule").agg(F.try_divide(F.sum("rejected"), F.sum("cost")).alias("gain")).collect())
     gain = {row.rule: row.gain or 0.0 for row in figures}
     return tuple(rules[number] for number in sorted(range(len(rules)), key=lambda n: -gain.get(n, 0.0)))
 

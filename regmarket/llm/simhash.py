@@ -128,8 +128,7 @@ def one_of_each(documents: DataFrame, text: str = "text", key: str = "doc_id",
     Of several rows with that key, the one whose text has the smallest hash
     stays, and of rows that agree in both, any one.
     """
-    text_hash = F.xxhash64(text)
-    rows = checkpointed(documents.select(F.col(key).alias("key"), text_hash.alias("text_hash"),
+    rows = checkpointed(documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"),
                                          fingerprint(text, shingle_words).alias("fingerprint")))
     counted = (rows.join(fingerprint_components(rows, max_bits), "fingerprint")
                .groupBy("root", "key", "text_hash").agg(F.count(F.lit(1)).alias("copies")))
@@ -137,8 +136,7 @@ def one_of_each(documents: DataFrame, text: str = "text", key: str = "doc_id",
     stay = checkpointed(counted.groupBy("root").agg(F.min(order).alias("stay")).select("stay.*"))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        chosen = chosen.select(F.col("key").alias("_key"), F.col("text_hash").alias("_hash"))
-        same = documents[key].eqNullSafe(F.col("_key")) & (text_hash == F.col("_hash"))
+        same = documents[key].eqNullSafe(chosen["key"]) & (F.xxhash64(documents[text]) == chosen["text_hash"])
         return documents.join(chosen, same, "left_semi")
     repeated = stay.where("copies > 1")
     if repeated.isEmpty():
