@@ -31,10 +31,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data in the texts and brings ``n_chars`` up to date."""
+    """Replaces personal data in the texts and brings their ``n_chars`` up to date."""
     cleaned = pii.without_personal_data(docs)
     kind = docs.schema["n_chars"].dataType
-    return cleaned.withColumn("n_chars", F.length("text").cast(kind))
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
