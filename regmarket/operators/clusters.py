@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmarket.functions import strip_unicode
+from regmarket.operators.quality import alias_closure
 from regmarket.session import checkpoint_root
 
 OTHER = "(other)"
@@ -81,14 +82,15 @@ def office_fuel_mix_clusters(stored: DataFrame, facts: DataFrame, k: int = 4, se
 
 # Legal-form and filler words that do not tell makers apart, in upper case.
 NAME_NOISE_WORDS = ("LTD", "LIMITED", "PVT", "PRIVATE", "INC", "CORP", "CORPORATION", "CO", "COMPANY", "THE")
+# Shorter words differ by one letter too often to be taken for misspellings.
+MISSPELT_WORD_LETTERS = 6
 
 
 def name_key(name) -> Column:
     """A maker name reduced to its distinguishing words.
 
     Upper-cased, '&' read as 'AND', punctuation turned into spaces (letters of
-    every script stay), legal-form
-    words dropped and spaces collapsed.
+    every script stay), legal-form words dropped and spaces collapsed.
     """
     text = F.upper(strip_unicode(name))
     text = F.regexp_replace(text, "&", " AND ")
@@ -99,25 +101,61 @@ def name_key(name) -> Column:
     return F.when(key != "", key)
 
 
+def one_letter_less(key) -> Column:
+    """The key itself and every form of it with one letter missing from a longer word.
+
+    Two keys have a form in common when one letter is missing, added, replaced
+    or swapped with the next. Digits stay, as they tell names apart.
+    """
+    words = F.split(key, " ")
+
+    def without(word: Column, place: Column) -> Column:
+        def shortened(at: Column) -> Column:
+            less = F.concat(F.substring(word, F.lit(1), at - 1), F.substring(word, at + 1, F.length(word)))
+            return F.array_join(F.transform(words, lambda other, n: F.when(n == place, less).otherwise(other)), " ")
+        letters = F.filter(F.sequence(F.lit(1), F.length(word)), lambda at: F.substring(word, at, F.lit(1)).rlike(r"\p{L}"))
+        return F.when(F.length(word) >= MISSPELT_WORD_LETTERS, F.transform(letters, shortened)).otherwise(F.array())
+    return F.array_distinct(F.concat(F.array(key), F.flatten(F.transform(words, without))))
+
+
+def misspelt_keys(keys: DataFrame) -> DataFrame:
+    """(alias, final) for every key of ``keys`` (key, known, rows) that looks like a misspelling of ``final``.
+
+    A key is taken for a misspelling of the most frequent key one letter away,
+    known ones first; known keys are right as they are. Each form is reduced to
+    its leading key, so keys are never paired with each other.
+    """
+    rank = F.struct("known", "rows", "key")
+    forms = keys.select("key", "known", rank.alias("rank"), F.explode(one_letter_less(F.col("key"))).alias("form"))
+    leads = forms.groupBy("form").agg(F.max("rank").alias("lead"))
+    nearest = forms.filter(~F.col("known")).join(leads, "form").groupBy("key").agg(F.max("lead").alias("lead"))
+    return alias_closure(nearest.filter(F.col("key") != F.col("lead.key"))
+                         .select(F.col("key").alias("alias"), F.col("lead.key").alias("canonical"))).select("alias", "final")
+
+
 def maker_name_clusters(names: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Proposed alias entries: raw spellings that share a key with another spelling.
+    """Proposed alias entries: raw spellings whose key is that of another spelling, or a letter away from it.
 
     ``names`` has (name, rows), one row per distinct raw spelling. Within a
     key the proposed name is the canonical name of a spelling that is already
     an alias, else a spelling that is already a canonical name, else the most
-    frequent spelling (ties by name). One row per spelling that is neither an
-    alias already nor the proposed name itself.
+    frequent spelling without a misspelling (ties by name). One row per spelling
+    that is neither an alias already nor the proposed name itself.
     """
     canon = aliases.select(F.col("alias").alias("name"), F.col("canonical").alias("_canonical"))
     canonical_names = aliases.select(F.col("canonical").alias("name")).distinct().withColumn("_is_canonical",
                                                                                              F.lit(True))
-    keyed = (names.withColumn("cluster_key", name_key(F.col("name"))).filter(F.col("cluster_key").isNotNull())
+    spelt = (names.withColumn("_key", name_key(F.col("name"))).filter(F.col("_key").isNotNull())
              .join(canon, "name", "left").join(canonical_names, "name", "left"))
+    known = F.max(F.col("_canonical").isNotNull() | F.col("_is_canonical").isNotNull())
+    misspelt = misspelt_keys(spelt.groupBy(F.col("_key").alias("key")).agg(known.alias("known"), F.sum("rows").alias("rows")))
+    keyed = (spelt.join(misspelt, spelt["_key"] == misspelt["alias"], "left")
+             .withColumn("cluster_key", F.coalesce("final", "_key")))
     per_key = Window.partitionBy("cluster_key")
     choice = F.coalesce(
         F.min("_canonical").over(per_key),
         F.min(F.when(F.col("_is_canonical"), F.col("name"))).over(per_key),
-        F.first("name").over(Window.partitionBy("cluster_key").orderBy(F.desc("rows"), "name")
+        F.first("name").over(per_key.orderBy(F.col("final").isNotNull(), F.desc("rows"), "name")
                              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     proposals = (keyed.withColumn("proposed_canonical", choice)
                  .withColumn("spellings", F.count(F.lit(1)).over(per_key)))

@@ -66,6 +66,20 @@ def test_maker_name_proposals(spark):
                    "ZED AND SONS LTD": "ZED & SONS", "k ltd": "K"}
 
 
+def test_misspelt_makers_join_the_frequent_spelling(spark):
+    # Made-up names: a letter missing, replaced, swapped and misspelt twice, and names that only look close.
+    names = spark.createDataFrame([
+        ("KESTREL MOTORS LTD", 90), ("KESTRL MOTORS LTD", 2), ("KESTRAL MOTORS", 3), ("KETSREL MOTORS", 1), ("KETSREL MOTOR", 1),
+        ("SERIES1 CARS", 9), ("SERIES2 CARS", 5), ("ALFA CARS", 7), ("ALMA CARS", 6), ("SOLACE CARS", 1), ("SOLADE CARS", 70),
+        ("", 3), ("LTD", 2)], "name string, rows bigint")
+    aliases = spark.createDataFrame([("SOLACE MOTOR CO", "SOLACE CARS")], "alias string, canonical string")
+    got = {r["name"]: r["proposed_canonical"] for r in clusters.maker_name_clusters(names, aliases).collect()}
+    assert got == {"KESTRL MOTORS LTD": "KESTREL MOTORS LTD", "KESTRAL MOTORS": "KESTREL MOTORS LTD",
+                   "KETSREL MOTORS": "KESTREL MOTORS LTD", "KETSREL MOTOR": "KESTREL MOTORS LTD",
+                   "SOLADE CARS": "SOLACE CARS"}
+    assert clusters.maker_name_clusters(names.limit(0), aliases).collect() == []
+
+
 def test_refresh_tables_equal_direct_queries(spark, scratch):
     rows = [("R1", "K", "EV", 5, dt.date(2025, 1, 1)), ("R1", "K", "EV", 5, dt.date(2025, 1, 1)),
             ("R2", "O", "ICE", None, dt.date(2025, 2, 1)), ("R2", None, "ICE", 3, None), (None, "Z", "ICE", 4, None)]
