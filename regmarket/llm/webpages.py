@@ -2,7 +2,9 @@
 
 A page is read into a tree of elements. What the markup itself declares to be
 furniture (navigation, asides, forms, adverts, comments and the like) is left
-out at once. Sites also repeat elements that carry no such sign. Every remaining
+out at once. A class such as ``has-sidebar`` that only mentions furniture declares
+nothing, and a form or named element around the page's main part is opened.
+Sites also repeat elements that carry no such sign. Every remaining
 element is hashed with everything below it, Spark counts on how many pages of a
 host each hash occurs, and elements that recur across many of them are deleted.
 
@@ -38,23 +40,37 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
            "ins", "kbd", "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
            "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "td", "th", "tr", "dt", "dd", "figcaption"}
-_FURNITURE = {"head", "script", "style", "noscript", "template", "title", "nav", "aside", "footer", "form", "button",
+_FURNITURE = {"head", "script", "style", "noscript", "template", "title", "nav", "aside", "footer", "button",
               "select", "textarea", "iframe", "svg", "object", "dialog", "menu", "canvas", "audio", "video"}
-_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
+_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 _SIGNS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|nav(?:bar|igation)?|menu|"
     r"breadcrumbs?|sidebar|side-?bar|footer|cookies?|consent|gdpr|notices?|newsletter|subscribe|subscription|signup|popup|"
     r"modal|overlay|share|sharing|social|related|recommended|comments?|disqus|replies|widget|toolbar|pagination|pager|skip-link)"
     r"(?=$|[\s_-])", re.I)
+# What differs from page to page and is named by the last word of a class, as in "reader-comments".
+_LAST_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertisements", "comments", "disqus", "newsletter", "consent"}
+_STATES = {"has", "with", "without", "no", "is", "show", "hide"}
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
               "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "main", "blockquote"}
 
 
+def names_furniture(names: str) -> bool:
+    """Whether one of the names in a class or id stands for furniture, not just for something near it."""
+    if not _SIGNS.search(names):
+        return False
+    for name in names.lower().split():
+        words = re.split("[_-]", name)
+        if name != "widget" and _SIGNS.fullmatch(name) or words[-1] in _LAST_WORDS and words[0] not in _STATES:
+            return True
+    return False
+
+
 class Element:
     """An element with its texts and children in page order."""
 
-    __slots__ = ("children", "furniture", "hash", "in_article", "main", "size", "tag")
+    __slots__ = ("children", "furniture", "hash", "holds_main", "in_article", "main", "named", "size", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.children, self.hash, self.size = tag, [], 0, 0
@@ -62,12 +78,17 @@ class Element:
         found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
         role = found.get("role", "").lower()
         self.main = tag in ("article", "main") or role == "main"
-        self.furniture = (
-            tag in _FURNITURE or tag == "header" and not self.in_article or role in _ROLES or "hidden" in found
-            or found.get("aria-hidden", "").lower() == "true" or "display:none" in found.get("style", "").replace(" ", "")
-            or tag not in ("html", "body") and not self.main
-            and bool(_SIGNS.search(found.get("class", "")) or _SIGNS.search(found.get("id", "")))
+        declared = (
+            tag in _FURNITURE or tag == "header" and not self.in_article or role in _ROLES
+            or "hidden" in found or found.get("aria-hidden", "").lower() == "true"
+            or "display:none" in found.get("style", "").replace(" ", "")
             or tag == "article" and self.in_article and bool(_SIGNS.search(found.get("class", ""))))
+        signs = found.get("class", ""), found.get("id", "")
+        self.named = not declared and not self.main and tag not in ("html", "body") and (
+            tag == "form" or role == "form" or any(map(names_furniture, signs)))
+        self.furniture = declared or self.named
+        # Readers' comments are often articles too, and they don't make their surroundings worth reading.
+        self.holds_main = self.main and not declared and not _SIGNS.search(signs[0])
 
 
 def parse(html: str) -> Element:
@@ -76,7 +97,7 @@ def parse(html: str) -> Element:
     A tag that the page breaks off in is dropped, but a last ``a<b`` is text.
     """
     root = Element("html", "", None)
-    stack, at, opened = [root], 0, Counter()
+    stack, at, opened, around = [root], 0, Counter(), []
 
     def close(depth: int) -> None:
         opened.subtract(one.tag for one in stack[depth:])
@@ -104,6 +125,11 @@ def parse(html: str) -> Element:
                 break
         element = Element(tag, match[3], stack[-1])
         stack[-1].children.append(element)
+        for one in reversed(stack) if element.holds_main else ():
+            if one.holds_main:
+                break
+            one.holds_main = True
+            around += [one] if one.named else []
         if tag in _RAW:
             end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
             at = end.start() if end else len(html)
@@ -112,9 +138,23 @@ def parse(html: str) -> Element:
             opened[tag] += 1
     if at < len(html):
         stack[-1].children.append(html[at:])
+    if around:
+        open_around_main(root, around)
     return root
 
 
+def open_around_main(root: Element, around: list[Element]) -> None:
+    """Keeps the furniture ``around`` main parts if they are longer than what the page has outside."""
+    measure(root)
+    outside = main_element(root).size
+    for element in around:
+        element.furniture = False
+    measure(root)
+    if main_element(root).size <= outside:
+        for element in around:
+            element.furniture = True
+
+
 def elements(root: Element) -> Iterator[Element]:
     """The element and all below it that are no furniture, each after what it contains."""
     waiting = [(root, False)]

@@ -18,6 +18,12 @@ from regmarket.llm import webpages
     ("<article class='article comment-count'>kept</article>", "kept"), ("</p></div>a<b", "a<b"),
     ("<p>cut off<a href='x", "cut off"), ("<p>cut off</di", "cut off"), ("<p>cut off<!-- no", "cut off"),
     ("<span>" * 50_000 + "deep", "deep"), ("<font>x" * 20_000 + "</p>" * 20_000, "x" * 20_000), ("<a b='" * 30_000, ""),
+    ("<div class='content-sidebar-wrap'><article>kept</article></div><div>x</div>", "kept"),
+    ("<div class='has-sidebar'><p>kept</p></div>", "kept"), ("<div class='elementor-widget widget'><p>kept</p></div>", "kept"),
+    ("<form id='page'><div class='sidebar'><main>kept</main></div></form>", "kept"),
+    ("<div class='sidebar'><article>teaser</article></div><div>the text itself</div>", "the text itself"),
+    ("<div id='comments'><article class='comment-body'>a long answer</article></div><p>text</p>", "text"),
+    ("<article>" * 20_000 + "deep", "deep"),
 ])
 def test_main_text(html, text):
     assert webpages.main_text(html, set()) == text
