@@ -8,9 +8,11 @@ Sites also repeat elements that carry no such sign. Every remaining
 element is hashed with everything below it, Spark counts on how many pages of a
 host each hash occurs, and elements that recur across many of them are deleted.
 
-Pages whose article has the same text count as one, so an article that a host
-publishes many times is not taken for a template. Paragraphs and headings of an
-article are never candidates for the same reason: near copies share them.
+An element counts once for all pages that have the same longest text outside it,
+and not at all on pages of which it makes up more than half. Near copies of an
+article, such as those that differ in the headline, have the rest of their text in
+common, so what they share is not taken for a template. Paragraphs and headings of
+an article are never candidates.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -204,14 +207,38 @@ def visible_text(root: Element) -> str:
     return " ".join(unescape("".join(parts)).split())
 
 
-def candidates(html: str) -> tuple[int, list[int]]:
-    """A hash of the page's main part, and those of the elements that may be templates."""
+def text_elsewhere(main: Element) -> dict[Element, int]:
+    """For each element of a page's main part, a hash of the longest text in that part outside the element."""
+    texts, spans, waiting = [], [], [(main, -1)]
+    while waiting:
+        item, start = waiting.pop()
+        if isinstance(item, str):
+            text = " ".join(item.split())
+            texts.append((len(text), xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))))
+        elif start >= 0:
+            spans.append((item, start, len(texts)))
+        elif not item.furniture:
+            waiting.append((item, len(texts)))
+            waiting += [(child, -1) for child in reversed(item.children)]
+    before = list(accumulate(texts, max, initial=(0, 0)))
+    after = list(accumulate(reversed(texts), max, initial=(0, 0)))[::-1]
+    return {element: max(before[start], after[end])[1] for element, start, end in spans}
+
+
+def candidates(html: str) -> tuple[int, dict[int, int]]:
+    """A hash of the page's main part, and its elements that may be templates, each with a hash of its page's other text.
+
+    What stands outside the main part doesn't count, so lists of whole articles say nothing against these.
+    """
     root = parse(html)
     measure(root)
-    return main_element(root).hash, sorted({
-        element.hash for element in elements(root)
+    main = main_element(root)
+    elsewhere = text_elsewhere(main)
+    return main.hash, {
+        element.hash: elsewhere[element] for element in elements(main)
         if element.size and element.tag not in ("html", "body") and not element.main
-        and element.tag not in _INLINE and not (element.in_article and element.tag in _PROSE)})
+        and element.tag not in _INLINE and not (element.in_article and element.tag in _PROSE)
+        and 2 * element.size <= main.size}
 
 
 def main_text(html: str, templates: set[int]) -> str:
@@ -233,20 +260,22 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     """(key, templates): for every page with any, the hashes of its elements that its host repeats.
 
     ``pages`` has key, host and html. An element is a template when it occurs on
-    at least ``min_pages`` pages with different main parts and on ``min_share``
-    of all such pages of the host.
+    at least ``min_pages`` pages that differ in their other text, and these are
+    ``min_share`` of the host's pages with different main parts.
     """
-    kind = pa.struct([("main", pa.int64()), ("parts", pa.list_(pa.int64()))])
+    part = pa.struct([("part", pa.int64()), ("other", pa.int64())])
+    kind = pa.struct([("main", pa.int64()), ("parts", pa.list_(part))])
 
-    @arrow_udf("main long, parts array<long>")
+    @arrow_udf("main long, parts array<struct<part:long,other:long>>")
     def hashed(texts: pa.Array) -> pa.Array:
         found = [candidates(one.decode("utf-8", "replace")) for one in each_text(texts)]
-        return pa.array([{"main": _signed(main), "parts": list(map(_signed, parts))} for main, parts in found], kind)
+        return pa.array([{"main": _signed(main), "parts": [
+            {"part": _signed(part), "other": _signed(other)} for part, other in parts.items()]} for main, parts in found], kind)
 
     seen = stored(pages.select("key", "host", hashed(as_bytes("html")).alias("hashes"))
                   .select("key", "host", "hashes.*"), "elements")
-    parts = seen.select("key", "host", "main", F.explode("parts").alias("part"))
-    counts = parts.groupBy("host", "part").agg(F.countDistinct("main").alias("pages")).where(F.col("pages") >= min_pages)
+    parts = seen.select("key", "host", F.inline("parts"))
+    counts = parts.groupBy("host", "part").agg(F.countDistinct("other").alias("pages")).where(F.col("pages") >= min_pages)
     hosts = seen.groupBy("host").agg(F.countDistinct("main").alias("of"))
     repeated = counts.join(hosts, "host").where(F.col("pages") >= min_share * F.col("of")).select("host", "part")
     return parts.join(repeated, ["host", "part"]).groupBy("key").agg(F.collect_set("part").alias("templates"))

@@ -47,3 +47,15 @@ def test_elements_that_a_site_repeats_are_deleted(spark, prose):
     assert sorted(got) == sorted(expected + [(200, ""), (201, ""), (202, "a"), (202, "a")])
     assert webpages.extracted(pages).columns == ["page_id", "url", "host", "text"]
     assert webpages.extracted(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["article", "section"])
+def test_what_near_copies_share_is_kept(spark, prose, tag):
+    def page(n, headline, body):
+        return n, f"http://news.test/{n}", f"<{tag}><h1>{headline}</h1>{body}</{tag}>"
+    one = f"<div><p>{prose(40, seed=1)}</p></div>"
+    several = "".join(f"<div><p>{prose(25, seed=n)}</p></div>" for n in (2, 3, 4))
+    rows = [page(n, prose(5, seed=10 + n), one if n < 10 else several) for n in range(20)]
+    rows += [page(n, prose(5, seed=10 + n), f"<div>{prose(40, seed=100 + n)}</div><div>Read on at news.test</div>") for n in range(20, 30)]
+    got = dict(webpages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert got == {n: webpages.main_text(html, set()).removesuffix(" Read on at news.test") for n, _, html in rows}
