@@ -11,8 +11,7 @@ host each hash occurs, and elements that recur across many of them are deleted.
 An element counts once for all pages that have the same longest text outside it,
 and not at all on pages of which it makes up more than half. Near copies of an
 article, such as those that differ in the headline, have the rest of their text in
-common, so what they share is not taken for a template. Paragraphs and headings of
-an article are never candidates.
+common, so what they share is not taken for a template.
 """
 
 from __future__ import annotations
@@ -34,6 +33,8 @@ from regmarket.sources.tables import read_table
 
 MIN_PAGES = 3
 MIN_SHARE = 0.1
+# Shorter cells of an article's tables are values, such as "Yes" or a year, and go only with their row.
+MIN_CELL_CHARS = 16
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'=]++|=\s*+"[^"]*"|=\s*+'[^']*'|["'=])*+)(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
@@ -42,7 +43,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "ins", "kbd", "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
            "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
-_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "td", "th", "tr", "dt", "dd", "figcaption"}
+_CELLS = {"td", "th", "dd"}
 _FURNITURE = {"head", "script", "style", "noscript", "template", "title", "nav", "aside", "footer", "button",
               "select", "textarea", "iframe", "svg", "object", "dialog", "menu", "canvas", "audio", "video"}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
@@ -237,8 +238,9 @@ def candidates(html: str) -> tuple[int, dict[int, int]]:
     return main.hash, {
         element.hash: elsewhere[element] for element in elements(main)
         if element.size and element.tag not in ("html", "body") and not element.main
-        and element.tag not in _INLINE and not (element.in_article and element.tag in _PROSE)
-        and 2 * element.size <= main.size}
+        and element.tag not in _INLINE
+        and 2 * element.size <= main.size
+        and not (element.in_article and element.tag in _CELLS and element.size < MIN_CELL_CHARS)}
 
 
 def main_text(html: str, templates: set[int]) -> str:

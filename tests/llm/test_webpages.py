@@ -59,3 +59,10 @@ def test_what_near_copies_share_is_kept(spark, prose, tag):
     rows += [page(n, prose(5, seed=10 + n), f"<div>{prose(40, seed=100 + n)}</div><div>Read on at news.test</div>") for n in range(20, 30)]
     got = dict(webpages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
     assert got == {n: webpages.main_text(html, set()).removesuffix(" Read on at news.test") for n, _, html in rows}
+
+
+def test_repeated_paragraphs_inside_articles_are_deleted(spark, prose):
+    rows = [(n, f"http://news.test/{n}", f"<article><p>{prose(30, seed=n)}</p><p>Subscribe to our newsletter</p>"
+             f"<table><tr><td>Size {n}<td>Yes<td>Write to us about this</table></article>") for n in range(9)]
+    got = webpages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect()
+    assert dict(got) == {n: f"{prose(30, seed=n)} Size {n} Yes" for n in range(9)}
