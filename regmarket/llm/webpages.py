@@ -33,6 +33,7 @@ from regmarket.sources.tables import read_table
 
 MIN_PAGES = 3
 MIN_SHARE = 0.1
+ENOUGH_PAGES = 20
 # Shorter cells of an article's tables are values, such as "Yes" or a year, and go only with their row.
 MIN_CELL_CHARS = 16
 
@@ -258,12 +259,20 @@ def host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def section(url: str) -> Column:
+    """The first folder of an address, empty for pages right below the host."""
+    return F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^/?#]+)/", 1)
+
+
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE,
+                   enough_pages: int = ENOUGH_PAGES) -> DataFrame:
     """(key, templates): for every page with any, the hashes of its elements that its host repeats.
 
-    ``pages`` has key, host and html. An element is a template when it occurs on
-    at least ``min_pages`` pages that differ in their other text, and these are
-    ``min_share`` of the host's pages with different main parts.
+    ``pages`` has key, host, section and html. An element is a template when it
+    occurs on ``enough_pages`` pages of the host that differ in their other text,
+    however large the host is. On at least ``min_pages`` such pages it is one too if
+    these are ``min_share`` of the pages with different main parts, of the host or
+    of one of its sections.
     """
     part = pa.struct([("part", pa.int64()), ("other", pa.int64())])
     kind = pa.struct([("main", pa.int64()), ("parts", pa.list_(part))])
@@ -274,12 +283,16 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
         return pa.array([{"main": _signed(main), "parts": [
             {"part": _signed(part), "other": _signed(other)} for part, other in parts.items()]} for main, parts in found], kind)
 
-    seen = stored(pages.select("key", "host", hashed(as_bytes("html")).alias("hashes"))
-                  .select("key", "host", "hashes.*"), "elements")
-    parts = seen.select("key", "host", F.inline("parts"))
-    counts = parts.groupBy("host", "part").agg(F.countDistinct("other").alias("pages")).where(F.col("pages") >= min_pages)
-    hosts = seen.groupBy("host").agg(F.countDistinct("main").alias("of"))
-    repeated = counts.join(hosts, "host").where(F.col("pages") >= min_share * F.col("of")).select("host", "part")
+    seen = stored(pages.select("key", "host", "section", hashed(as_bytes("html")).alias("hashes"))
+                  .select("key", "host", "section", "hashes.*"), "elements")
+    parts = seen.select("key", "host", "section", F.inline("parts"))
+
+    def repeated_in(*place: str, enough: int | None = None) -> DataFrame:
+        counts = parts.groupBy(*place, "part").agg(F.countDistinct("other").alias("pages")).where(F.col("pages") >= min_pages)
+        sizes = seen.groupBy(*place).agg(F.countDistinct("main").alias("of"))
+        many = F.lit(False) if enough is None else F.col("pages") >= enough
+        return counts.join(sizes, [*place]).where(many | (F.col("pages") >= min_share * F.col("of"))).select("host", "part")
+    repeated = repeated_in("host", enough=enough_pages).union(repeated_in("host", "section")).distinct()
     return parts.join(repeated, ["host", "part"]).groupBy("key").agg(F.collect_set("part").alias("templates"))
 
 
@@ -289,7 +302,8 @@ def extracted(pages: DataFrame, html: str = "html", url: str = "url", **options)
     A NULL or empty page has the text "". Pages without a readable host in
     their address share one.
     """
-    keyed = pages.select(F.xxhash64(url, html).alias("key"), host(url).alias("host"), F.col(html).alias("html"))
+    keyed = pages.select(F.xxhash64(url, html).alias("key"), host(url).alias("host"), section(url).alias("section"),
+                         F.col(html).alias("html"))
     templates = site_templates(keyed, **options)
 
     @arrow_udf("string")

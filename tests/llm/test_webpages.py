@@ -66,3 +66,11 @@ def test_repeated_paragraphs_inside_articles_are_deleted(spark, prose):
              f"<table><tr><td>Size {n}<td>Yes<td>Write to us about this</table></article>") for n in range(9)]
     got = webpages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect()
     assert dict(got) == {n: f"{prose(30, seed=n)} Size {n} Yes" for n in range(9)}
+
+
+def test_templates_of_a_part_of_a_large_host_are_deleted(spark, prose):
+    def page(n):
+        folder, extra = ("help/", "<p>Ask our help desk</p>") if n < 5 else ("", "<p>Posted by the editors</p>") if n < 30 else ("", "")
+        return n, f"http://large.test/{folder}{n}", f"<article><p>{prose(30, seed=n)}</p>{extra}</article>"
+    pages = spark.createDataFrame(map(page, range(400)), "page_id long, url string, html string")
+    assert dict(webpages.extracted(pages).select("page_id", "text").collect()) == {n: prose(30, seed=n) for n in range(400)}
