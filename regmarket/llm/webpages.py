@@ -286,9 +286,12 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     seen = stored(pages.select("key", "host", "section", hashed(as_bytes("html")).alias("hashes"))
                   .select("key", "host", "section", "hashes.*"), "elements")
     parts = seen.select("key", "host", "section", F.inline("parts"))
+    # Most elements stand on one page alone. They are sorted out before other texts are compared.
+    recurring = parts.groupBy("host", "part").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    recurring = parts.join(recurring.select("host", "part"), ["host", "part"], "left_semi")
 
     def repeated_in(*place: str, enough: int | None = None) -> DataFrame:
-        counts = parts.groupBy(*place, "part").agg(F.countDistinct("other").alias("pages")).where(F.col("pages") >= min_pages)
+        counts = recurring.groupBy(*place, "part").agg(F.countDistinct("other").alias("pages")).where(F.col("pages") >= min_pages)
         sizes = seen.groupBy(*place).agg(F.countDistinct("main").alias("of"))
         many = F.lit(False) if enough is None else F.col("pages") >= enough
         return counts.join(sizes, [*place]).where(many | (F.col("pages") >= min_share * F.col("of"))).select("host", "part")
