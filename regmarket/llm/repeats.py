@@ -3,11 +3,10 @@
 A gear hash rolls over the bytes of a text, and a chunk ends where its top bits
 are zero. That depends on the last 16 bytes alone, so a passage is cut at the
 same places wherever it stands and text inserted before it only shifts them.
-Chunks are compared by digest; neighbouring chunks that also occur in another
-document are put together, and runs of at least ``min_chars`` characters are
-reported. The chunks at both edges of a passage usually reach beyond it,
-so a shared passage of 300 characters is found about 98 times in 100, and longer
-ones more surely.
+Chunks are compared by digest. Where neighbouring chunks also occur in other
+documents, the text is compared with that of each chunk's first holder, from the
+chunk on in both directions as far as the two agree. So each passage is reported
+from its first to its last character, and one other document holds all of it.
 """
 
 from __future__ import annotations
@@ -68,29 +67,80 @@ def chunks(text: str) -> Column:
     return of_batch(as_bytes(text))
 
 
+def common_length(a: str, b: str, at: int, other: int) -> int:
+    """How many characters two texts have in common from these places on."""
+    length, step = 0, 64
+    while step:
+        if (part := a[at + length:at + length + step]) and len(part) == step and b.startswith(part, other + length):
+            length, step = length + step, step * 2
+        else:
+            step //= 2
+    return length
+
+
+def common_passages(text: str, other: str, places: list[tuple[int, int]], min_chars: int) -> list[tuple[int, int]]:
+    """(start, end) in ``text`` of what it shares with ``other`` around pairs of places, from ``min_chars`` up.
+
+    White space at both ends is left out.
+    """
+    found, reached, turned = set(), {}, (text[::-1], other[::-1])
+    for at, there in sorted(places):
+        if at < reached.get(at - there, 0) or at > len(text) or there > len(other):
+            continue
+        end = at + common_length(text, other, at, there)
+        start = at - common_length(*turned, len(text) - at, len(other) - there)
+        reached[at - there] = end
+        passage = text[start:end]
+        start, length = start + len(passage) - len(passage.lstrip()), len(passage.strip())
+        if end > at and length >= min_chars:
+            found.add((start, start + length))
+    return sorted(found)
+
+
 def shared_passages(documents: DataFrame, text: str = "text", key: str = "doc_id",
                     min_chars: int = MIN_CHARS) -> DataFrame:
     """(key, start, end, first_id) for every passage that another document has too.
 
-    Positions are code points, the end exclusive. ``first_id`` is the smallest
-    key among the holders of its chunks: a document whose own key it is may keep
-    the passage, the others repeat it. What a text repeats only within itself,
-    and documents without a key, are not reported; rows with one key are one
-    document.
+    Positions are code points, the end exclusive. The document ``first_id`` holds
+    the whole passage: one whose own key it is may keep the passage, the others
+    repeat it. Passages overlap where a document shares more with a later one than
+    with the first. What a text repeats only within itself, and documents without a
+    key, are not reported; rows with one key are one document.
     """
-    keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.explode(chunks(text)).alias("chunk"))
-    cut = stored(keyed.select("key", "chunk.*"), "chunks")
-    shared = (cut.groupBy("digest").agg(F.min("key").alias("first_id"), F.max("key").alias("last_id"))
-              .where("first_id != last_id").select("digest", "first_id"))
+    keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    cut = stored(keyed.select("key", F.explode(chunks("text")).alias("chunk")).select("key", "chunk.*"), "chunks")
+    place = F.struct("key", "start")
+    shared = (cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("first.key != last.key"))
     earlier = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     opens = (F.coalesce(reached, F.lit(-1)) < F.col("start")).cast("int")
-    return (cut.join(shared, "digest").withColumn("opens", opens)
-            .withColumn("run", F.sum("opens").over(earlier))
-            .groupBy("key", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
-            .where(F.col("end") - F.col("start") >= min_chars)
-            .select(F.col("key").alias(key), "start", "end", "first_id"))
+    run = Window.partitionBy("key", "run")
+    holder = F.when(F.col("first.key") == F.col("key"), F.col("last")).otherwise(F.col("first"))
+    # The chunks at both edges of a passage usually reach beyond it, so shorter runs are compared too.
+    pairs = (cut.join(shared, "digest").withColumn("opens", opens)
+             .withColumn("run", F.sum("opens").over(earlier))
+             .withColumn("length", F.max("end").over(run) - F.min("start").over(run))
+             .where(F.col("length") >= min_chars // 2)
+             .select("key", "start", holder.alias("holder"))
+             .groupBy("key", F.col("holder.key").alias("holder"), (F.col("start") - F.col("holder.start")).alias("shift"))
+             .agg(F.collect_set("start").alias("starts"))
+             .groupBy("key", "holder").agg(F.collect_list(F.struct("shift", "starts")).alias("places")))
+
+    @arrow_udf("array<struct<start:int,end:int>>")
+    def compared(texts: pa.Array, others: pa.Array, places: pa.Array) -> pa.Array:
+        found = []
+        for one, other, groups in zip(each_text(texts), each_text(others), places, strict=True):
+            pairs = [(start, start - group["shift"]) for group in groups.as_py() for start in group["starts"]]
+            found.append([{"start": start, "end": end} for start, end in common_passages(
+                one.decode("utf-8", "replace"), other.decode("utf-8", "replace"), pairs, min_chars)])
+        return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+    others = keyed.select(F.col("key").alias("holder"), F.col("text").alias("other"))
+    return (pairs.join(keyed, "key").join(others, "holder")
+            .select("key", F.least("key", "holder").alias("first_id"),
+                    F.explode(compared(as_bytes("text"), as_bytes("other"), F.col("places"))).alias("passage"))
+            .groupBy("key", "passage").agg(F.min("first_id").alias("first_id"))
+            .select(F.col("key").alias(key), "passage.start", "passage.end", "first_id"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
