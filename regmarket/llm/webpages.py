@@ -287,8 +287,9 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
                   .select("key", "host", "section", "hashes.*"), "elements")
     parts = seen.select("key", "host", "section", F.inline("parts"))
     # Most elements stand on one page alone. They are sorted out before other texts are compared.
-    recurring = parts.groupBy("host", "part").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    recurring = parts.join(recurring.select("host", "part"), ["host", "part"], "left_semi")
+    place = F.xxhash64("host", "part").alias("place")
+    often = stored(parts.groupBy(place).agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages).select("place"), "recurring")
+    recurring = parts.withColumn("place", place).join(often, "place", "left_semi")
 
     def repeated_in(*place: str, enough: int | None = None) -> DataFrame:
         counts = recurring.groupBy(*place, "part").agg(F.countDistinct("other").alias("pages")).where(F.col("pages") >= min_pages)
