@@ -5,8 +5,8 @@ Everything here is a Spark column expression, so the search runs in the JVM.
 A pattern proposes spans, leftmost first and without overlap. A check on the
 proposed characters confirms them: the range of address parts, the number of
 digits, the Luhn sum of card numbers, the remainder by 97 of account numbers.
-Each kind starts from a score of its own; a word that usually introduces such
-data shortly before the span adds to it. Spans from 0.5 up are reported.
+Each kind starts from a score of its own; a word that usually stands by such
+data shortly before or after the span adds to it. Spans from 0.5 up are reported.
 E-mail and IP addresses, card numbers and international phone numbers are
 certain enough without context. A local phone number, a social security number
 or a long hexadecimal string needs it.
@@ -29,6 +29,7 @@ CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.4
 THRESHOLD = 0.5
 
+_WHOLE_WORDS = rf"(?s)^.{{0,{CONTEXT_CHARS}}}(?!\w)"
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
 
 
@@ -146,7 +147,8 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
         score = F.lit(kind.score)
         if kind.context:
             before = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-            near = F.lower(F.substring(text, before + 1, start - before))
+            after = F.regexp_extract(F.substring(text, end + 1, F.lit(CONTEXT_CHARS + 1)), _WHOLE_WORDS, 0)
+            near = F.lower(F.concat_ws("\n", F.substring(text, before + 1, start - before), after))
             score = score + F.when(near.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                         end.alias("end"), score.alias("score"))
