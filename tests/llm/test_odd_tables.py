@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from pyspark.sql import functions as F
 
-from regmarket.llm import licences, mixing, passages, perplexity, pii, quality, repeats, rules, simhash, webpages
+from regmarket.llm import divergence, languages, licences, manifest, mixing, passages, perplexity, pii, quality, repeats, rules, simhash, webpages
 
 NAMES = ("key _key hash _hash text_hash fingerprint component_id root smallest missing copies stay statistics label part score "
          "found figures spans row size offset chunk digest start end item_id edits html url host main templates value").split()
@@ -13,10 +13,11 @@ KEEPING = {
     "one of each": simhash.one_of_each, "rules": rules.kept_by_rules, "personal data": pii.without_personal_data}
 REPORTING = {
     "passages": repeats.shared_passages, "components": simhash.component_members, "mix": mixing.mixed_texts,
-    "licences": licences.licence_lines}
+    "licences": licences.licence_lines,
+    "manifest": lambda documents: manifest.check_rows(manifest.build_manifest(documents), documents)}
 QUERIES = [webpages.page_texts, repeats.repeated_passages, simhash.near_duplicates, mixing.source_mix, quality.document_quality,
            rules.document_rules, perplexity.document_scores, licences.licence_notices, pii.personal_data_spans,
-           passages.benchmark_passages]
+           passages.benchmark_passages, languages.document_languages, divergence.source_audit]
 
 
 @pytest.fixture(scope="module", params=["rows", "no rows"])
@@ -42,7 +43,7 @@ def folder(request, spark, tmp_path_factory):
 def test_queries_return_a_row_for_every_row(spark, folder, query):
     got = query(spark, folder).collect()
     source = "pages" if query is webpages.page_texts else "documents"
-    if query not in (repeats.repeated_passages, licences.licence_notices, passages.benchmark_passages):
+    if query not in (repeats.repeated_passages, licences.licence_notices, passages.benchmark_passages, divergence.source_audit):
         assert len(got) == spark.read.parquet(f"{folder}/{source}.parquet").count()
 
 
