@@ -27,7 +27,7 @@ from regmarket.llm.texts import stored
 from regmarket.operators.ordering import number_rows
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
-STEP_LEVELS = 8
+STEP_LEVELS = 10
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 _NODE = "struct<step:int,tree:bigint,place:bigint>"
 _PATH = pa.list_(pa.struct([("left", pa.bool_()), ("hash", pa.binary())]))
@@ -37,7 +37,7 @@ WITH RECURSIVE climb(key, leaf, tree, node, folded, proof) AS (
   UNION ALL
   SELECT climb.key, climb.leaf, climb.tree, nodes.parent, {fold_node}, {prove_node}
   FROM climb JOIN {{nodes}} AS nodes ON climb.node = nodes.node)
-SELECT key, leaf, tree, folded, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE node IS NULL"""
+SELECT key, leaf, tree, lower(hex(folded)) AS folded, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE node IS NULL"""
 
 
 def row_hash(columns: tuple[str, ...] = COLUMNS) -> Column:
@@ -49,7 +49,7 @@ def row_hash(columns: tuple[str, ...] = COLUMNS) -> Column:
 
 def build_manifest(rows: DataFrame, key: str = "doc_id", group: str = "lang",
                    columns: tuple[str, ...] = COLUMNS) -> DataFrame:
-    """The hash tree over ``rows`` as a stored table of nodes.
+    """The hash tree over ``rows`` as a table of nodes, to be written and kept.
 
     One row per node: ``step`` (0 for leaves), ``tree`` (a group's number, 0
     above the subroots), ``place``, ``hash``, ``path`` (the siblings up to the
@@ -87,7 +87,7 @@ def build_manifest(rows: DataFrame, key: str = "doc_id", group: str = "lang",
     if not steps:
         nodes = nodes.withColumns({"path": F.lit(None).cast("array<struct<left:boolean,hash:binary>>"),
                                    "parent": F.lit(None).cast(_NODE)})
-    return stored(nodes, "manifest")
+    return nodes
 
 
 def check_rows(manifest: DataFrame, rows: DataFrame, key: str = "doc_id",
@@ -104,19 +104,19 @@ def check_rows(manifest: DataFrame, rows: DataFrame, key: str = "doc_id",
     spark = rows.sparkSession
     top = manifest.where("path IS NULL").select("hash").first()
     copies = F.row_number().over(Window.partitionBy("key").orderBy("hash"))
-    now = (rows.select(F.col(key).alias("key"), row_hash(columns).alias("hash")).withColumn("copy", copies)
-           .select(F.col("key").alias("now_key"), F.col("copy").alias("now_copy"), F.col("hash").alias("start")))
+    now = stored(rows.select(F.col(key).alias("now_key"), row_hash(columns).alias("hash")), "row-hashes")
+    now = (now.withColumn("copy", F.row_number().over(Window.partitionBy("now_key").orderBy("hash")))
+           .select("now_key", F.col("copy").alias("now_copy"), F.col("hash").alias("start")))
     leaves = manifest.where("step = 0 AND path IS NOT NULL").withColumn("copy", copies)
-    paired = leaves.join(now, F.col("key").eqNullSafe(F.col("now_key")) & (F.col("copy") == F.col("now_copy")), "full")
-    paired = stored(paired.select(F.coalesce("key", "now_key").alias("key"), F.col("hash").alias("leaf"), "tree", "path",
-                                  "parent", "start"), "paired")
+    same = F.col("key").eqNullSafe(F.col("now_key")) & (F.col("copy") == F.col("now_copy"))
+    paired = leaves.join(now, same, "left").select("key", F.col("hash").alias("leaf"), "tree", "path", "parent", "start")
     nodes = (manifest.where("step > 0 AND path IS NOT NULL")
              .select(F.struct("step", "tree", "place").cast(_NODE).alias("node"), "path", "parent"))
     climb = _CLIMB.format(
-        fold_leaf=_folded("path", "lower(hex(start))"), prove_leaf=_proof("path", "X''"),
+        fold_leaf=_folded("path", "start"), prove_leaf=_proof("path", "X''"),
         fold_node=_folded("nodes.path", "climb.folded"), prove_node=_proof("nodes.path", "climb.proof"))
     with _any_number_of_rows(spark):
-        climbed = stored(spark.sql(climb, leaves=paired.where("leaf IS NOT NULL"), nodes=nodes), "climbed")
+        climbed = stored(spark.sql(climb, leaves=paired, nodes=nodes), "climbed")
     first_above = manifest.where("tree = 0").agg(F.min("step")).first()[0]
     subroots = manifest.where((F.col("tree") == 0) & (F.col("step") == first_above) & F.col("path").isNotNull()).select(
         (F.col("place") + 1).alias("tree"), _text("hash").alias("subroot"))
@@ -124,7 +124,7 @@ def check_rows(manifest: DataFrame, rows: DataFrame, key: str = "doc_id",
     known = climbed.join(subroots, "tree").select(
         "key", _text("leaf").alias("leaf"), "subroot", root.alias("root"), "proof_sha256",
         F.col("folded").alias("folded_root"), F.coalesce(F.col("folded") == root, F.lit(False)).alias("verified"))
-    new = paired.where("leaf IS NULL").select("key", F.lit(False).alias("verified"))
+    new = now.join(leaves.select("key", "copy"), same, "left_anti").select(F.col("now_key").alias("key"), F.lit(False).alias("verified"))
     return known.unionByName(new, allowMissingColumns=True).withColumnRenamed("key", key)
 
 
@@ -167,9 +167,9 @@ def _text(name: str) -> Column:
 
 
 def _folded(path: str, start: str) -> str:
-    """SQL for the hash reached from ``start`` over the siblings of ``path``; both as hexadecimal text."""
-    return (f"aggregate({path}, {start}, (hash, by) -> sha2(concat(if(by.left, lower(hex(by.hash)), ''), hash, "
-            "if(by.left OR by.hash IS NULL, '', lower(hex(by.hash)))), 256))")
+    """SQL for the hash reached from ``start`` over the siblings of ``path``."""
+    return (f"aggregate({path}, {start}, (hash, by) -> unhex(sha2(lower(hex(concat(if(by.left, by.hash, X''), hash, "
+            "if(by.left OR by.hash IS NULL, X'', by.hash)))), 256)))")
 
 
 def _proof(path: str, start: str) -> str:
