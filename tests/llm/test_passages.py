@@ -1,6 +1,7 @@
 """Passages planted with edits are found, and unrelated texts are left alone."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -79,3 +80,36 @@ def test_qgrams_depend_on_their_characters_alone():
     chars = np.array([5, 6, 7, 8, 9, 10, 11, 12, 13] * 2, np.uint32)
     grams = passages.qgrams(chars)
     assert len(grams) == 11 and grams[0] == grams[9] and len(set(grams.tolist())) == 9
+
+
+@pytest.mark.parametrize(("item", "text"), [("ha " * 30, "So they laughed: " + "ha " * 60), ("ha " * 30, "ha " * 31), ("ha " * 30, "a " + "ha " * 29)])
+def test_repetitive_passage_at_the_end_of_a_text(item, text):
+    found = passages.PassageIndex([(1, item)]).search(text.encode())
+    assert found and all(0 <= start < end <= len(text) for _, start, end, _ in found)
+
+
+def test_periodic_texts_agree_with_the_full_table():
+    """Made-up texts of few letters in short periods, which share q-grams on many diagonals."""
+    rng, hits = random.Random(6), 0
+    for seed in range(300):
+        period = "".join(rng.choices("ab", k=rng.randint(1, 6)))
+        item = edited((period * 60)[:rng.randint(20, 60)], rng.randint(0, 3), seed)
+        text = edited((period * 60)[:rng.randint(10, 120)], rng.randint(0, 12), seed + 1000)
+        index = passages.PassageIndex([(1, item)])
+        found, expected = index.search(text.encode()), distance(item, text)
+        assert bool(found) == (expected <= index.edits[0])
+        if found:
+            hits += 1
+            assert min(one[3] for one in found) == expected and all(0 <= one[1] < one[2] <= len(text) for one in found)
+            assert all(distance(item, text[start:end]) == cost for _, start, end, cost in found)
+            assert all(a[2] <= b[1] for a, b in zip(found, found[1:], strict=False))
+    assert 50 < hits < 290
+
+
+def test_memory_for_a_million_equal_characters():
+    index = passages.PassageIndex([(1, "0" * 1000)])
+    tracemalloc.start()
+    found = index.search(b"0" * 1_000_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1000 and peak < 1_000_000_000
