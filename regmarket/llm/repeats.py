@@ -14,11 +14,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from regmarket.llm.texts import as_bytes, each_text, stored
+from regmarket.llm.texts import as_bytes, each_text
 from regmarket.sources.tables import read_table
 
 MIN_CHARS = 160
@@ -108,7 +109,7 @@ def shared_passages(documents: DataFrame, text: str = "text", key: str = "doc_id
     key, are not reported; rows with one key are one document.
     """
     keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cut = stored(keyed.select("key", F.explode(chunks("text")).alias("chunk")).select("key", "chunk.*"), "chunks")
+    cut = keyed.select("key", F.explode(chunks("text")).alias("chunk")).select("key", "chunk.*")
     place = F.struct("key", "start")
     shared = (cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first.key != last.key"))
@@ -117,28 +118,37 @@ def shared_passages(documents: DataFrame, text: str = "text", key: str = "doc_id
     opens = (F.coalesce(reached, F.lit(-1)) < F.col("start")).cast("int")
     run = Window.partitionBy("key", "run")
     holder = F.when(F.col("first.key") == F.col("key"), F.col("last")).otherwise(F.col("first"))
+    # Of chunks that follow each other in both texts, the first leads to all, since the comparison goes on from there.
+    together = Window.partitionBy("key", "holder.key", F.col("start") - F.col("holder.start")).orderBy("start")
     # The chunks at both edges of a passage usually reach beyond it, so shorter runs are compared too.
     pairs = (cut.join(shared, "digest").withColumn("opens", opens)
              .withColumn("run", F.sum("opens").over(earlier))
              .withColumn("length", F.max("end").over(run) - F.min("start").over(run))
              .where(F.col("length") >= min_chars // 2)
-             .select("key", "start", holder.alias("holder"))
-             .groupBy("key", F.col("holder.key").alias("holder"), (F.col("start") - F.col("holder.start")).alias("shift"))
-             .agg(F.collect_set("start").alias("starts"))
-             .groupBy("key", "holder").agg(F.collect_list(F.struct("shift", "starts")).alias("places")))
+             .select("key", "start", "end", holder.alias("holder"))
+             .withColumn("follows", F.lag("end").over(together) == F.col("start"))
+             .where("follows IS NOT TRUE")
+             .groupBy("key", F.col("holder.key").alias("holder"))
+             .agg(F.collect_list(F.struct("start", F.col("holder.start").alias("other"))).alias("places")))
 
     @arrow_udf("array<struct<start:int,end:int>>")
-    def compared(texts: pa.Array, others: pa.Array, places: pa.Array) -> pa.Array:
+    def compared(texts: pa.Array, others: pa.Array, all_places: pa.Array) -> pa.Array:
         found = []
-        for one, other, groups in zip(each_text(texts), each_text(others), places, strict=True):
-            pairs = [(start, start - group["shift"]) for group in groups.as_py() for start in group["starts"]]
+        for one, other, places in zip(each_text(texts), each_text(others), all_places, strict=True):
+            pairs = [(place["start"], place["other"]) for place in places.as_py()]
+            one, other = (zstandard.ZstdDecompressor().decompress(text) for text in (one, other))
             found.append([{"start": start, "end": end} for start, end in common_passages(
                 one.decode("utf-8", "replace"), other.decode("utf-8", "replace"), pairs, min_chars)])
         return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-    others = keyed.select(F.col("key").alias("holder"), F.col("text").alias("other"))
-    return (pairs.join(keyed, "key").join(others, "holder")
+
+    @arrow_udf("binary")
+    def squeezed(texts: pa.Array) -> pa.Array:
+        return pa.array([zstandard.ZstdCompressor(level=3).compress(one) for one in each_text(texts)], pa.binary())
+    packed = keyed.select("key", squeezed(as_bytes("text")).alias("text"))
+    ones, others = (packed.select(F.col("key").alias(of), F.col("text").alias(name)) for of, name in (("key", "one"), ("holder", "other")))
+    return (pairs.join(ones, "key").join(others, "holder")
             .select("key", F.least("key", "holder").alias("first_id"),
-                    F.explode(compared(as_bytes("text"), as_bytes("other"), F.col("places"))).alias("passage"))
+                    F.explode(compared("one", "other", "places")).alias("passage"))
             .groupBy("key", "passage").agg(F.min("first_id").alias("first_id"))
             .select(F.col("key").alias(key), "passage.start", "passage.end", "first_id"))
 
