@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from regmarket.llm.texts import as_bytes, each_text
+from regmarket.llm.texts import as_bytes, each_text, stored
 from regmarket.sources.tables import read_table
 
 MIN_CHARS = 160
@@ -105,31 +105,41 @@ def shared_passages(documents: DataFrame, text: str = "text", key: str = "doc_id
     Positions are code points, the end exclusive. The document ``first_id`` holds
     the whole passage: one whose own key it is may keep the passage, the others
     repeat it. Passages overlap where a document shares more with a later one than
-    with the first. What a text repeats only within itself, and documents without a
+    with the first. A passage can be missed where each of its chunks also stands
+    by itself in an earlier document. What a text repeats only within itself, and documents without a
     key, are not reported; rows with one key are one document.
     """
     keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cut = keyed.select("key", F.explode(chunks("text")).alias("chunk")).select("key", "chunk.*")
-    place = F.struct("key", "start")
+    cut = (keyed.select("key", F.explode(chunks("text")).alias("chunk"))
+           .select("key", "chunk.digest", (F.col("chunk.start") * F.lit(2 * MAX_CHUNK).cast("long")
+                                           + F.col("chunk.end") - F.col("chunk.start")).alias("span")))
+    place = F.struct("key", "span")
     shared = (cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first.key != last.key"))
+    holder = F.when(F.col("first.key") == F.col("key"), F.col("last")).otherwise(F.col("first"))
+    held = (cut.join(shared, "digest").withColumn("holder", holder)
+            .select("key", _start("span").alias("start"), F.expr(f"cast(span % {2 * MAX_CHUNK} as int)").alias("length"),
+                    F.struct("holder.key", _start("holder.span").alias("start")).alias("holder"))
+            .withColumn("end", F.col("start") + F.col("length")))
     earlier = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     opens = (F.coalesce(reached, F.lit(-1)) < F.col("start")).cast("int")
     run = Window.partitionBy("key", "run")
-    holder = F.when(F.col("first.key") == F.col("key"), F.col("last")).otherwise(F.col("first"))
     # Of chunks that follow each other in both texts, the first leads to all, since the comparison goes on from there.
     together = Window.partitionBy("key", "holder.key", F.col("start") - F.col("holder.start")).orderBy("start")
     # The chunks at both edges of a passage usually reach beyond it, so shorter runs are compared too.
-    pairs = (cut.join(shared, "digest").withColumn("opens", opens)
+    pairs = (held.withColumn("opens", opens)
              .withColumn("run", F.sum("opens").over(earlier))
              .withColumn("length", F.max("end").over(run) - F.min("start").over(run))
-             .where(F.col("length") >= min_chars // 2)
-             .select("key", "start", "end", holder.alias("holder"))
+             .where(F.col("length") >= min_chars // 3)
              .withColumn("follows", F.lag("end").over(together) == F.col("start"))
              .where("follows IS NOT TRUE")
              .groupBy("key", F.col("holder.key").alias("holder"))
              .agg(F.collect_list(F.struct("start", F.col("holder.start").alias("other"))).alias("places")))
+    prints = keyed.groupBy("key").agg(F.min(F.unhex(F.md5("text"))).alias("print"))
+    there = prints.select(F.col("key").alias("holder"), F.col("print").alias("other_print"))
+    pairs = stored(pairs.join(prints, "key").join(there, "holder")
+                   .select("key", "holder", "places", (F.col("print") == F.col("other_print")).alias("copies")), "pairs")
 
     @arrow_udf("array<struct<start:int,end:int>>")
     def compared(texts: pa.Array, others: pa.Array, all_places: pa.Array) -> pa.Array:
@@ -143,16 +153,23 @@ def shared_passages(documents: DataFrame, text: str = "text", key: str = "doc_id
 
     @arrow_udf("binary")
     def squeezed(texts: pa.Array) -> pa.Array:
-        return pa.array([zstandard.ZstdCompressor(level=3).compress(one) for one in each_text(texts)], pa.binary())
+        return pa.array([zstandard.ZstdCompressor(level=7).compress(one) for one in each_text(texts)], pa.binary())
     packed = keyed.select("key", squeezed(as_bytes("text")).alias("text"))
     ones, others = (packed.select(F.col("key").alias(of), F.col("text").alias(name)) for of, name in (("key", "one"), ("holder", "other")))
-    return (pairs.join(ones, "key").join(others, "holder")
+    # A copy is compared with itself, which saves sending its text to the other.
+    copies = pairs.where("copies").join(ones, "key").withColumn("other", F.col("one"))
+    apart = pairs.where("NOT copies").join(ones, "key").join(others, "holder")
+    return (copies.unionByName(apart)
             .select("key", F.least("key", "holder").alias("first_id"),
                     F.explode(compared("one", "other", "places")).alias("passage"))
             .groupBy("key", "passage").agg(F.min("first_id").alias("first_id"))
             .select(F.col("key").alias(key), "passage.start", "passage.end", "first_id"))
 
 
+def _start(span: str) -> Column:
+    return F.expr(f"cast({span} div {2 * MAX_CHUNK} as int)")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that another document shares."""
     return shared_passages(read_table(spark, folder, "documents"))
