@@ -145,12 +145,15 @@ def maker_fuel_counts(records: DataFrame, state: str, classes=defaults.CAR_CLASS
 
 def maker_fuel_crosstab(records: DataFrame, state: str, fuels: list[str],
                         classes=defaults.CAR_CLASSES) -> DataFrame:
-    """The maker-by-fuel report rebuilt from records: one row per office, month and maker,
+    """The maker-by-fuel report rebuilt from records, see :func:`crosstab_of_counts`."""
+    return crosstab_of_counts(maker_fuel_counts(records, state, classes), fuels)
+
+
+def crosstab_of_counts(counts: DataFrame, fuels: list[str]) -> DataFrame:
+    """The report from :func:`maker_fuel_counts`: one row per office, month and maker,
     one count column per fuel label in ``fuels`` (given, so the pivot needs no extra pass), and a row total.
     """
-    counts = maker_fuel_counts(records, state, classes)
     wide = (counts.groupBy("office_code", "year", "month", "maker")
             .pivot("fuel", list(fuels)).agg(F.sum("registrations")).na.fill(0, subset=list(fuels)))
     total = sum((F.col(f"`{f}`") for f in fuels), F.lit(0))
     return wide.withColumn("TOTAL", total.cast("bigint")).orderBy("office_code", "year", "month", "maker")
-

@@ -139,18 +139,46 @@ def report_manifest(offices: DataFrame, state: str, months: list[tuple[int, int]
                        F.col("month").cast("int").alias("month"), title.alias("title"))
 
 
-def received_reports(files: DataFrame) -> DataFrame:
-    """(office label, year, month, downloaded_at) of the usable reports, for matching against the manifest.
+def report_periods(files: DataFrame) -> DataFrame:
+    """The usable reports with the office label, year and month by which they match the manifest.
 
     The office is the parsed label with each U+00A0 turned into a space; the
-    month may be a three-letter or a full English name in any case.
+    month may be a three-letter or a full English name in any case. Reports
+    without a readable period are left out.
     """
     return (usable(files)
-            .select(F.regexp_replace("rto", "\u00a0", " ").alias("office_label"),
-                    F.col("year").try_cast("int").alias("year"),
-                    month_number_loose(F.col("month")).alias("month"), "modification_time")
-            .filter(F.col("year").isNotNull() & F.col("month").isNotNull())
-            .groupBy("office_label", "year", "month").agg(F.max("modification_time").alias("downloaded_at")))
+            .withColumn("office_label", F.regexp_replace("rto", "\u00a0", " "))
+            .withColumn("year", F.col("year").try_cast("int"))
+            .withColumn("month", month_number_loose(F.col("month")))
+            .filter(F.col("year").isNotNull() & F.col("month").isNotNull()))
+
+
+def received_reports(files: DataFrame) -> DataFrame:
+    """(office label, year, month, downloaded_at) of the usable reports, for matching against the manifest."""
+    return (report_periods(files).groupBy("office_label", "year", "month")
+            .agg(F.max("modification_time").alias("downloaded_at")))
+
+
+def reports_in_force(feed: DataFrame, files: DataFrame, offices: DataFrame, state: str) -> DataFrame:
+    """Every feed record with the report of its office and month that was in force when it arrived.
+
+    That is the latest one downloaded until then (of equally late ones the
+    greatest path), or none. An office and month has few reports, so they are
+    gathered in one ordered list first: each record then meets a single row and
+    looks up its report there, and a busy office-month needs no sorting.
+    """
+    labels = offices.filter(F.col("state") == F.lit(state)).select("office_label", "office_code").distinct()
+    month = F.make_date("year", "month", F.lit(1))
+    lists = (report_periods(files).join(labels, "office_label")
+             .groupBy("office_code", month.alias("month_start"))
+             .agg(F.sort_array(F.collect_set(F.struct(F.col("modification_time").alias("time"), "path"))).alias("reports")))
+    records = feed.select("reg_id", "received_at", "office_code",
+                          F.trunc("registered_at", "month").alias("month_start"))
+    known = F.filter("reports", lambda report: report["time"] <= F.col("received_at"))
+    return (records.join(lists, ["office_code", "month_start"], "left")
+            .withColumn("report", F.try_element_at(known, F.lit(-1)))
+            .select("reg_id", "received_at", "office_code", "month_start",
+                    F.col("report.path").alias("report_path"), F.col("report.time").alias("report_time")))
 
 
 def missing_reports(manifest: DataFrame, files: DataFrame) -> DataFrame:
@@ -173,9 +201,11 @@ def download_plan(manifest: DataFrame, files: DataFrame, records: DataFrame,
     planned = manifest.join(received_reports(files), ["office_label", "year", "month"], "left")
     cars = records.filter(F.col("vehicle_class").isin(list(classes))).select(
         "office_code", F.year("registered_at").alias("year"), F.month("registered_at").alias("month"), "received_at")
-    newer = F.col("received_at").isNotNull() & F.coalesce(F.col("received_at") > F.col("downloaded_at"), F.lit(True))
-    return (planned.join(cars, keys, "left").groupBy("office_code", "office_label", "year", "month", "downloaded_at")
-            .agg(F.count_if(newer).cast("bigint").alias("new_records"))
+    newer = F.coalesce(F.col("received_at") > F.col("downloaded_at"), F.lit(True))
+    # Counting before the plan is joined adds up a busy office-month in many tasks.
+    counts = (cars.join(planned.select(*keys, "downloaded_at"), keys).groupBy(*keys)
+              .agg(F.count_if(newer).cast("bigint").alias("records")))
+    return (planned.join(counts, keys, "left").withColumn("new_records", F.coalesce("records", F.lit(0)).cast("bigint"))
             .filter(F.col("downloaded_at").isNull() | (F.col("new_records") > 0))
             .select("office_code", "office_label", "year", "month",
                     F.when(F.col("downloaded_at").isNull(), "missing").otherwise("changed").alias("reason"),

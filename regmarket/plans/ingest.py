@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regmarket.operators import estimates, reports, reshape
 from regmarket.operators import registrations as reg
-from regmarket.operators import reports, reshape
 from regmarket.plans import settings
 from regmarket.session import work_path
 from regmarket.sources import storage, tables, workbooks
@@ -30,6 +30,11 @@ def decoded_reports(spark: SparkSession, folder: str, state: str = settings.STAT
     return decoded_once(spark, tables.report_files(spark, folder), state)
 
 
+def report_decodes(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+    """Like :func:`decoded_reports`, for jobs that read the result once: nothing is written."""
+    return decoded_files(tables.report_files(spark, folder), state)
+
+
 def decoded_once(spark: SparkSession, files: DataFrame, state: str = settings.STATE, path: str | None = None) -> DataFrame:
     """The decoded files as a table, so that a job that uses them several times decodes them once.
 
@@ -85,11 +90,11 @@ def batch_transform(spark: SparkSession, folder: str, state: str = settings.STAT
 
 
 def report_failures(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reshape.failed_reports(decoded_reports(spark, folder, state))
+    return reshape.failed_reports(report_decodes(spark, folder, state))
 
 
 def ingest_summary(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reshape.ingest_summary(decoded_reports(spark, folder, state))
+    return reshape.ingest_summary(report_decodes(spark, folder, state))
 
 
 def convert_report(spark: SparkSession, folder: str, path: str | None = None, state: str = settings.STATE,
@@ -100,16 +105,18 @@ def convert_report(spark: SparkSession, folder: str, path: str | None = None, st
     ``ValueError``, and a failing file raises ``ValueError`` naming the file
     and the reason. With ``output_csv`` the facts are written there as CSV
     (a ``<name>_tabular.csv`` folder is the usual choice). Without ``path`` the
-    latest download that can be converted is taken.
+    latest download that can be converted is taken: files are tried from the
+    newest on, so that hardly more than one is decoded.
     """
-    listing = tables.report_files(spark, folder)
+    listing = workbooks.report_files_only(tables.report_files(spark, folder))
     if path is None:
-        usable = decoded_once(spark, listing, state).filter(F.col("error").isNull())
-        newest = usable.agg(F.max(F.struct("modification_time", "path"))["path"]).first()[0]
-        facts = reshape.unpivot_facts(usable.filter(F.col("path") == newest))
-        if output_csv:
-            storage.write_csv(facts, output_csv)
-        return facts
+        newest = listing.select("path", "modification_time").orderBy(F.desc("modification_time"), F.desc("path"))
+        for row in newest.toLocalIterator():
+            if decoded_files(listing.filter(F.col("path") == row["path"]), state).filter("error IS NULL").take(1):
+                path = row["path"]
+                break
+        else:
+            raise ValueError("no report file could be converted")
     one = decoded_files(listing.filter(F.col("path") == F.lit(path)), state)
     status = one.select("error").collect()
     if not status:
@@ -137,7 +144,7 @@ def union_reports(*raws: DataFrame) -> DataFrame:
 
 
 def write_csv_per_report(files: DataFrame, root: str) -> None:
-    """Write each report's facts as its own CSV folder under ``root``, named ``<file stem>_tabular``.
+    """Write each report's facts as its own CSV folder under ``root``, named ``<file stem>_tabular.csv``.
 
     One partitioned write: the report's folder and its file stem are the
     partition columns, so every report's rows land in their own folder without
@@ -146,7 +153,7 @@ def write_csv_per_report(files: DataFrame, root: str) -> None:
     facts = reshape.unpivot_facts(files, keep=["path"])
     stem = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.xlsx$", "")
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    storage.write_csv(facts.withColumn("folder", folder).withColumn("report", F.concat(stem, F.lit("_tabular")))
+    storage.write_csv(facts.withColumn("folder", folder).withColumn("report", F.concat(stem, F.lit("_tabular.csv")))
                       .drop("path"), root, partition_by=["folder", "report"])
 
 
@@ -170,19 +177,13 @@ def convert_landing_files(spark: SparkSession, files: DataFrame, csv_root: str,
         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
 
 
-def landing_folder_conversion(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    """Convert every file of the folder's listing, see :func:`convert_landing_files`."""
-    return convert_landing_files(spark, tables.report_files(spark, folder), work_path(spark, "report-csv"),
-                                 work_path(spark, "report-failures"), state)
-
-
 def tabular_csv_path(report_path: str) -> str:
     """The CSV written next to a report: its name with '.xlsx' replaced by '_tabular.csv'."""
     return report_path.replace(".xlsx", "_tabular.csv")
 
 
 def latest_report_files(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reports.latest_report_files(decoded_reports(spark, folder, state))
+    return reports.latest_report_files(report_decodes(spark, folder, state))
 
 
 def report_revisions(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
@@ -191,15 +192,15 @@ def report_revisions(spark: SparkSession, folder: str, state: str = settings.STA
 
 def report_download_delay(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
     """Per office, days from the end of each report's month to its first download."""
-    return reports.report_download_delay(decoded_reports(spark, folder, state))
+    return reports.report_download_delay(report_decodes(spark, folder, state))
 
 
 def report_catalog(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reports.report_catalog(decoded_reports(spark, folder, state))
+    return reports.report_catalog(report_decodes(spark, folder, state))
 
 
 def fuel_label_inventory(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
-    return reports.fuel_label_inventory(decoded_reports(spark, folder, state))
+    return reports.fuel_label_inventory(report_decodes(spark, folder, state))
 
 
 def _manifest(spark: SparkSession, folder: str, state: str, months) -> DataFrame:
@@ -214,7 +215,7 @@ def report_manifest(spark: SparkSession, folder: str, state: str = settings.STAT
 
 def missing_reports(spark: SparkSession, folder: str, state: str = settings.STATE,
                     months=settings.REQUESTED_MONTHS) -> DataFrame:
-    return reports.missing_reports(_manifest(spark, folder, state, months), decoded_reports(spark, folder, state))
+    return reports.missing_reports(_manifest(spark, folder, state, months), report_decodes(spark, folder, state))
 
 
 def download_plan(spark: SparkSession, folder: str, state: str = settings.STATE,
@@ -227,7 +228,7 @@ def download_plan(spark: SparkSession, folder: str, state: str = settings.STATE,
 def office_report_completeness(spark: SparkSession, folder: str, state: str = settings.STATE,
                                months=settings.REQUESTED_MONTHS) -> DataFrame:
     return reports.office_report_completeness(_manifest(spark, folder, state, months),
-                                              decoded_reports(spark, folder, state))
+                                              report_decodes(spark, folder, state))
 
 
 def report_registration_reconciliation(spark: SparkSession, folder: str, state: str = settings.STATE,
@@ -241,12 +242,32 @@ def report_registration_reconciliation(spark: SparkSession, folder: str, state:
 def maker_fuel_crosstab(spark: SparkSession, folder: str, state: str = settings.STATE, fuels=None) -> DataFrame:
     """The maker-by-fuel report of every office and month, rebuilt from the current registration records.
 
-    Without ``fuels`` the fuel columns are the labels present in the feed,
-    found with one small distinct query before the pivot.
+    The feed is de-duplicated and counted once. Without ``fuels`` the fuel
+    columns are the labels among the counts.
     """
-    records = reg.dedup_registrations(tables.registrations(spark, folder))
+    path = work_path(spark, "maker-fuel-counts")
+    reg.maker_fuel_counts(reg.dedup_registrations(tables.registrations(spark, folder)), state).write.parquet(path)
+    counts = spark.read.parquet(path)
     if fuels is None:
-        cars = reg.car_records(records, state).filter(F.col("fuel").isNotNull())
-        fuels = sorted(r["fuel"] for r in cars.select("fuel").distinct().collect())
-    return reg.maker_fuel_crosstab(records, state, list(fuels))
+        fuels = sorted(r["fuel"] for r in counts.select("fuel").distinct().collect())
+    return reg.crosstab_of_counts(counts, list(fuels))
+
 
+def report_in_force(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+    """Every record of the feed with the report that was in force when it arrived."""
+    return reports.reports_in_force(tables.registrations(spark, folder), report_decodes(spark, folder, state),
+                                    tables.offices(spark, folder), state)
+
+
+def missing_report_estimates(spark: SparkSession, folder: str, state: str = settings.STATE,
+                             months=settings.REQUESTED_MONTHS) -> DataFrame:
+    """Estimated maker-by-fuel counts for the office-months whose report never arrived."""
+    files, manifest = decoded_reports(spark, folder, state), _manifest(spark, folder, state, months)
+    return estimates.estimated_reports(estimates.counting_reports(manifest, files), reports.missing_reports(manifest, files))
+
+
+def estimate_errors(spark: SparkSession, folder: str, state: str = settings.STATE,
+                    months=settings.REQUESTED_MONTHS) -> DataFrame:
+    """How far such estimates are off for reports that did arrive, a tenth of which are left out in turn."""
+    files, manifest = decoded_reports(spark, folder, state), _manifest(spark, folder, state, months)
+    return estimates.held_out_errors(estimates.counting_reports(manifest, files))

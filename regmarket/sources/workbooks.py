@@ -184,6 +184,26 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> dict[
     return rows
 
 
+def read_cells(content: bytes | None) -> dict[int, dict[int, str]]:
+    """The non-empty cells of a workbook's first sheet, by 1-based row and 0-based column.
+
+    Raises :class:`WorkbookError` with the reason for a file that is no readable workbook.
+    """
+    if not content:
+        raise WorkbookError("empty file (0 bytes)")
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except (zipfile.BadZipFile, ValueError, OSError) as exc:
+        raise WorkbookError(f"not an xlsx workbook (not a zip archive): {exc}") from exc
+    with archive:
+        try:
+            sheet_part, shared_part = _locate_parts(archive)
+            return _sheet_rows(archive, sheet_part, _shared_strings(archive, shared_part))
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, KeyError, ValueError,
+                ElementTree.ParseError) as exc:
+            raise WorkbookError(f"unreadable workbook (truncated or corrupt): {type(exc).__name__}: {exc}") from exc
+
+
 def decode_workbook(content: bytes | None):
     """Decode one report workbook.
 
@@ -194,24 +214,10 @@ def decode_workbook(content: bytes | None):
     has ``readable`` false; a readable sheet whose maker-column header is not
     empty is readable but fails with an error.
     """
-    if not content:
-        return False, "empty file (0 bytes)", None, None, None
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, ValueError, OSError) as exc:
-        return False, f"not an xlsx workbook (not a zip archive): {exc}", None, None, None
     try:
-        sheet_part, shared_part = _locate_parts(archive)
-        shared = _shared_strings(archive, shared_part)
-        cells = _sheet_rows(archive, sheet_part, shared)
+        cells = read_cells(content)
     except WorkbookError as exc:
         return False, str(exc), None, None, None
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, KeyError, ValueError,
-            ElementTree.ParseError) as exc:
-        return False, f"unreadable workbook (truncated or corrupt): {type(exc).__name__}: {exc}", None, None, None
-    finally:
-        archive.close()
-
     title = cells.get(defaults.TITLE_ROW, {}).get(0)
     header_cells = cells.get(defaults.HEADER_ROW, {})
     width = max(max(header_cells, default=-1) + 1, defaults.MAKER_COLUMN + 1)
@@ -230,6 +236,7 @@ _SHEET_ROW_TYPE = pa.struct([pa.field("row_no", pa.int32()), pa.field("cells", p
 
 
 _FILES_PER_OUTPUT_BATCH = 256
+_FILES_PER_TASK = 1000
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,8 +286,8 @@ def decode_reports(files: DataFrame) -> DataFrame:
     ``files`` has the columns of a binary-file listing (path,
     modification_time, content). The decode runs in Python workers on the
     executors, batch by batch through Arrow. Decoding costs far more than
-    moving the bytes, so adaptive execution first deals the files out in
-    partitions of even size, by the same rule for a listing of any size.
+    moving the bytes, so the files are first dealt out evenly: to as many tasks
+    as there are cores, or more for many files.
     """
     listing = files.select(
         "path",
@@ -288,7 +295,8 @@ def decode_reports(files: DataFrame) -> DataFrame:
         "content",
     )
     if not files.isStreaming:
-        listing = listing.hint("rebalance")
+        tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
+        listing = listing.repartition(tasks, "path")
     return listing.mapInArrow(_decode_batches, schemas.SHEETS)
 
 

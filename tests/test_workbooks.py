@@ -182,7 +182,7 @@ def test_csv_per_report_and_titles(spark, scratch):
     ingest.write_csv_per_report(ingest.decoded_files(files, "Norvana"), f"{scratch}/per")
     from pyspark.sql.types import StringType, StructField, StructType
     back = storage.read_csv(spark, f"{scratch}/per", StructType(schemas.RAW.fields + [StructField("report", StringType())]))
-    assert {r["report"]: 0 for r in back.collect()}.keys() == {"a_tabular", "b_tabular"}
+    assert {r["report"]: 0 for r in back.collect()}.keys() == {"a_tabular.csv", "b_tabular.csv"}
     assert back.count() == 12
     titles = {r["path"]: r["title"] for r in ingest.report_titles(files).collect()}
     assert titles == {"file:/in/a.xlsx": TITLE, "file:/in/b.xlsx": other["A1"]}
@@ -236,5 +236,5 @@ def test_every_landed_file_is_accounted_for(spark, scratch):
     assert len(rows) == 5 and outcomes == {"x/r.xlsx": "converted", "y/r.xlsx": "converted", "y/empty.xlsx": "failed",
                                            "y/bad.xlsx": "failed", "x/half.crdownload": "skipped"}
     csvs = {os.path.dirname(path) for path in glob.glob(f"{scratch}/csv/*/*/*.csv")}
-    assert len(csvs) == 2 and all(path.endswith("report=r_tabular") for path in csvs)
+    assert len(csvs) == 2 and all(path.endswith("report=r_tabular.csv") for path in csvs)
     assert spark.read.parquet(f"{scratch}/failed").count() == 2
