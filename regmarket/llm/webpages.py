@@ -11,7 +11,9 @@ host each hash occurs, and elements that recur across many of them are deleted.
 An element counts once for all pages that have the same longest text outside it,
 and not at all on pages of which it makes up more than half. Near copies of an
 article, such as those that differ in the headline, have the rest of their text in
-common, so what they share is not taken for a template.
+common, so what they share is not taken for a template. Inside an article little is
+deleted by count: never a heading or list item, as many recipes have "2 eggs", and
+a paragraph or table row only if it stands on most pages or on very many.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from regmarket.sources.tables import read_table
 
 MIN_PAGES = 3
 MIN_SHARE = 0.1
+MIN_ARTICLE_SHARE = 0.5
 ENOUGH_PAGES = 20
 # Shorter cells of an article's tables are values, such as "Yes" or a year, and go only with their row.
 MIN_CELL_CHARS = 16
@@ -45,6 +48,9 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
            "ins", "kbd", "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
            "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 _CELLS = {"td", "th", "dd"}
+_KEPT_IN_ARTICLES = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header", "li", "dt", "caption"}
+_PROSE = {"p", "tr", "blockquote", "pre", "figure", "figcaption"} | _CELLS
+_TEASERS = re.compile(r"(?:^|[\s_-])(?:teasers?|cards?|excerpts?|previews?|summary)(?=$|[\s_-])", re.I)
 _FURNITURE = {"head", "script", "style", "noscript", "template", "title", "nav", "aside", "footer", "button",
               "select", "textarea", "iframe", "svg", "object", "dialog", "menu", "canvas", "audio", "video"}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
@@ -75,7 +81,7 @@ def names_furniture(names: str) -> bool:
 class Element:
     """An element with its texts and children in page order."""
 
-    __slots__ = ("children", "furniture", "hash", "holds_main", "in_article", "main", "named", "size", "tag")
+    __slots__ = ("children", "furniture", "hash", "holds_main", "in_article", "main", "named", "size", "tag", "teaser")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.children, self.hash, self.size = tag, [], 0, 0
@@ -83,6 +89,7 @@ class Element:
         found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
         role = found.get("role", "").lower()
         self.main = tag in ("article", "main") or role == "main"
+        self.teaser = tag == "article" and bool(_TEASERS.search(found.get("class", "")) or _SIGNS.search(found.get("class", "")))
         declared = (
             tag in _FURNITURE or tag == "header" and not self.in_article or role in _ROLES
             or "hidden" in found or found.get("aria-hidden", "").lower() == "true"
@@ -188,10 +195,20 @@ def measure(root: Element) -> None:
 
 
 def main_element(root: Element) -> Element:
-    """The longest article or main part, else the whole page."""
+    """The page's articles, else its longest main part, else the whole page.
+
+    Articles that their class calls teasers or comments count only where there
+    are no others; then the longest is taken, as in a page without articles.
+    """
     parts = [element for element in elements(root) if element.main and element.size]
     articles = [element for element in parts if element.tag == "article"]
-    return max(articles or parts or [root], key=lambda element: element.size)
+    whole = [element for element in articles if not element.teaser and not element.in_article]
+    if len(whole) < 2:
+        return max(whole or articles or parts or [root], key=lambda element: element.size)
+    together = Element("body", "", None)
+    together.children, together.size = whole, sum(element.size for element in whole)
+    together.hash = xxhash.xxh64_intdigest(str([element.hash for element in whole]))
+    return together
 
 
 def visible_text(root: Element) -> str:
@@ -227,21 +244,23 @@ def text_elsewhere(main: Element) -> dict[Element, int]:
     return {element: max(before[start], after[end])[1] for element, start, end in spans}
 
 
-def candidates(html: str) -> tuple[int, dict[int, int]]:
-    """A hash of the page's main part, and its elements that may be templates, each with a hash of its page's other text.
+def candidates(html: str) -> tuple[int, dict[int, tuple[int, bool]]]:
+    """A hash of the page's main part, and its elements that may be templates.
 
-    What stands outside the main part doesn't count, so lists of whole articles say nothing against these.
+    Each comes with a hash of its page's other text and whether it is prose of
+    an article. What is outside the main part doesn't count, so lists of whole
+    articles say nothing against these.
     """
     root = parse(html)
     measure(root)
     main = main_element(root)
     elsewhere = text_elsewhere(main)
     return main.hash, {
-        element.hash: elsewhere[element] for element in elements(main)
+        element.hash: (elsewhere[element], element.in_article and element.tag in _PROSE) for element in elements(main)
         if element.size and element.tag not in ("html", "body") and not element.main
         and element.tag not in _INLINE
         and 2 * element.size <= main.size
-        and not (element.in_article and element.tag in _CELLS and element.size < MIN_CELL_CHARS)}
+        and not (element.in_article and (element.tag in _KEPT_IN_ARTICLES or element.tag in _CELLS and element.size < MIN_CELL_CHARS))}
 
 
 def main_text(html: str, templates: set[int]) -> str:
@@ -265,23 +284,23 @@ def section(url: str) -> Column:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE,
-                   enough_pages: int = ENOUGH_PAGES) -> DataFrame:
+                   enough_pages: int = ENOUGH_PAGES, min_article_share: float = MIN_ARTICLE_SHARE) -> DataFrame:
     """(key, templates): for every page with any, the hashes of its elements that its host repeats.
 
     ``pages`` has key, host, section and html. An element is a template when it
     occurs on ``enough_pages`` pages of the host that differ in their other text,
     however large the host is. On at least ``min_pages`` such pages it is one too if
     these are ``min_share`` of the pages with different main parts, of the host or
-    of one of its sections.
+    of one of its sections; for paragraphs and the like of articles, more than ``min_article_share``.
     """
-    part = pa.struct([("part", pa.int64()), ("other", pa.int64())])
+    part = pa.struct([("part", pa.int64()), ("other", pa.int64()), ("inside", pa.bool_())])
     kind = pa.struct([("main", pa.int64()), ("parts", pa.list_(part))])
 
-    @arrow_udf("main long, parts array<struct<part:long,other:long>>")
+    @arrow_udf("main long, parts array<struct<part:long,other:long,inside:boolean>>")
     def hashed(texts: pa.Array) -> pa.Array:
         found = [candidates(one.decode("utf-8", "replace")) for one in each_text(texts)]
         return pa.array([{"main": _signed(main), "parts": [
-            {"part": _signed(part), "other": _signed(other)} for part, other in parts.items()]} for main, parts in found], kind)
+            {"part": _signed(part), "other": _signed(other), "inside": inside} for part, (other, inside) in parts.items()]} for main, parts in found], kind)
 
     seen = stored(pages.select("key", "host", "section", hashed(as_bytes("html")).alias("hashes"))
                   .select("key", "host", "section", "hashes.*"), "elements")
@@ -292,10 +311,13 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     recurring = parts.withColumn("place", place).join(often, "place", "left_semi")
 
     def repeated_in(*place: str, enough: int | None = None) -> DataFrame:
-        counts = recurring.groupBy(*place, "part").agg(F.countDistinct("other").alias("pages")).where(F.col("pages") >= min_pages)
+        counts = recurring.groupBy(*place, "part").agg(
+            F.countDistinct("other").alias("pages"), F.max("inside").alias("inside")).where(F.col("pages") >= min_pages)
         sizes = seen.groupBy(*place).agg(F.countDistinct("main").alias("of"))
         many = F.lit(False) if enough is None else F.col("pages") >= enough
-        return counts.join(sizes, [*place]).where(many | (F.col("pages") >= min_share * F.col("of"))).select("host", "part")
+        share = F.col("pages") / F.col("of")
+        common = F.when(F.col("inside"), share > min_article_share).otherwise(share >= min_share)
+        return counts.join(sizes, [*place]).where(many | common).select("host", "part")
     repeated = repeated_in("host", enough=enough_pages).union(repeated_in("host", "section")).distinct()
     return parts.join(repeated, ["host", "part"]).groupBy("key").agg(F.collect_set("part").alias("templates"))
 

@@ -1,5 +1,8 @@
 """Main texts of pages made up for the test, with and without markup that names their parts."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from regmarket.llm import webpages
@@ -24,6 +27,8 @@ from regmarket.llm import webpages
     ("<div class='sidebar'><article>teaser</article></div><div>the text itself</div>", "the text itself"),
     ("<div id='comments'><article class='comment-body'>a long answer</article></div><p>text</p>", "text"),
     ("<article>" * 20_000 + "deep", "deep"),
+    ("<article><h2>A</h2>one</article><p>between</p><article><h2>B</h2>two, longer</article>", "A one B two, longer"),
+    ("<article>text</article><article class='teaser'>a longer teaser</article><article class='comment'>first!</article>", "text"),
 ])
 def test_main_text(html, text):
     assert webpages.main_text(html, set()) == text
@@ -74,3 +79,28 @@ def test_templates_of_a_part_of_a_large_host_are_deleted(spark, prose):
         return n, f"http://large.test/{folder}{n}", f"<article><p>{prose(30, seed=n)}</p>{extra}</article>"
     pages = spark.createDataFrame(map(page, range(400)), "page_id long, url string, html string")
     assert dict(webpages.extracted(pages).select("page_id", "text").collect()) == {n: prose(30, seed=n) for n in range(400)}
+
+
+def test_recipes_keep_what_they_have_in_common(spark, prose):
+    """Made-up recipes of one host: equal headings and items stay, and so does a closing paragraph of a few."""
+    def page(n):
+        end = "<p>This recipe comes from a reader of ours</p>" if n < 3 else ""
+        return n, f"http://cook.test/{n}", (f"<nav>all recipes</nav><article><h1>{prose(3, seed=n)}</h1><h2>Ingredients</h2><ul><li>2 eggs<li>"
+                                            f"{prose(4, seed=50 + n)}</ul><h2>Method</h2><p>{prose(30, seed=90 + n)}</p>{end}</article>")
+    rows = [page(n) for n in range(12)]
+    got = dict(webpages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert got == {n: webpages.main_text(html, set()) for n, _, html in rows}
+    assert all("Ingredients 2 eggs" in text and " Method " in text for text in got.values())
+
+
+def test_templates_equal_a_plain_count(spark):
+    """Pages of a made-up host without articles, whose blocks recur at random, against counting in Python."""
+    rng = random.Random(8)
+    blocks = {n: [f"block {k} with some text" for k in range(30) if rng.random() < (0.02, 0.1, 0.6)[k % 3]] for n in range(80)}
+    rows = [(n, f"http://plain.test/{n}", f"<div><p>{'own text ' * 20}{n}</p>" + "".join(f"<p>{one}</p>" for one in some) + "</div>")
+            for n, some in blocks.items()]
+    times = Counter(one for some in blocks.values() for one in some)
+    repeated = {one for one, count in times.items() if count >= webpages.ENOUGH_PAGES or count >= max(webpages.MIN_PAGES, 0.1 * len(rows))}
+    got = dict(webpages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert 0 < len(repeated) < len(times)
+    assert got == {n: " ".join([f"{'own text ' * 20}{n}", *[one for one in some if one not in repeated]]) for n, some in blocks.items()}
