@@ -1,6 +1,6 @@
 """Personal data in texts: patterns propose, checksums confirm, context decides.
 
-Everything here is a Spark column expression, so the search runs in the JVM.
+Everything here is a Spark SQL expression, so the search runs in the JVM.
 
 A pattern proposes spans, leftmost first and without overlap. A check on the
 proposed characters confirms them: the range of address parts, the number of
@@ -13,11 +13,13 @@ or a long hexadecimal string needs it.
 
 The quantifiers are possessive and the patterns start only where a run of their
 characters starts, so the time grows with the length of a text, not its square.
+Nor does it with the number of finds: a fold copies its state at every step, so
+positions are added up over short blocks, and characters are taken from pieces
+of the text instead of counting from its start each time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,56 +31,47 @@ CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.4
 THRESHOLD = 0.5
 
+_BLOCK = 64
+_PIECE_CHARS = 256
 _WHOLE_WORDS = rf"(?s)^.{{0,{CONTEXT_CHARS}}}(?!\w)"
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
 
 
+_DIGITS = "regexp_replace(found, '[^0-9]', '')"
+_LUHN = f"""aggregate(transform(split(reverse({_DIGITS}), ''), (digit, place) ->
+  if(place % 2 = 0, int(digit), int(digit) * 2 - if(digit > '4', 9, 0))), 0, (a, b) -> a + b) % 10 = 0"""
+# The first four characters go to the end, letters count from 10 on, and 1 must remain by 97.
+_MOD97 = """aggregate(split(regexp_replace(upper(replace(found, ' ', '')), '^(.{4})(.*)$', '$2$1'), ''), 0, (rest, char) ->
+  if(char BETWEEN '0' AND '9', rest * 10 + ascii(char) - 48, rest * 100 + ascii(char) - 55) % 97) = 1"""
+
+
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data; ``sign`` is a cheap test a text must pass to be searched."""
+    """A kind of personal data.
+
+    ``sign`` is a cheap test that a text must pass to be searched, ``valid`` the
+    SQL condition that confirms the characters ``found``.
+    """
 
     name: str
     sign: str
     pattern: str
-    valid: Callable[[Column], Column] = lambda found: F.lit(True)
+    valid: str = "true"
     score: float = 1.0
     context: str = ""
 
 
-def _digits(found: Column) -> Column:
-    return F.regexp_replace(found, "[^0-9]", "")
-
-
-def luhn(digits: Column) -> Column:
-    """Whether a string of digits has a Luhn sum divisible by 10."""
-    def share(digit: Column, place: Column) -> Column:
-        value = digit.cast("int")
-        return F.when(place % 2 == 0, value).otherwise(value * 2 - F.when(value > 4, 9).otherwise(0))
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), share), F.lit(0), lambda a, b: a + b) % 10 == 0
-
-
-def mod97(account: Column) -> Column:
-    """Whether an account number, its first four characters moved to the end, leaves 1 by 97."""
-    plain = F.upper(F.regexp_replace(account, " ", ""))
-    moved = F.concat(F.substring(plain, 5, 1000), F.substring(plain, 1, 4))
-
-    def step(rest: Column, char: Column) -> Column:
-        letter = F.ascii(char) - 55
-        return F.when(char.between("0", "9"), (rest * 10 + F.ascii(char) - 48) % 97).otherwise((rest * 100 + letter) % 97)
-    return F.aggregate(F.split(moved, ""), F.lit(0), step) == 1
-
-
 BASE_KINDS = (
     Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-         lambda found: found.rlike(rf"^(?:{_OCTET}\.){{3}}{_OCTET}$")),
+         rf"found RLIKE r'^(?:{_OCTET}\.){{3}}{_OCTET}$'"),
     Kind("card", "[0-9](?:[ -]?[0-9]){11}", "[0-9](?:[ -]?[0-9])++",
-         lambda found: F.length(_digits(found)).between(12, 19) & luhn(_digits(found))),
-    Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: F.length(_digits(found)).between(9, 15)),
+         f"length({_DIGITS}) BETWEEN 12 AND 19 AND {_LUHN}"),
+    Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15"),
 )
 FURTHER_KINDS = (
     Kind("iban", "[A-Z]{2}[0-9]{2}", "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         mod97),
+         _MOD97),
     Kind("local_phone", "[0-9]{3}[ -][0-9]{4}", r"(?<![0-9+-])\(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{4}(?![0-9-])",
          score=0.3, context=r"\b(?:phone|tel|telephone|call|mobile|cell|fax|whatsapp)\b"),
     Kind("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -96,22 +89,18 @@ def personal_data(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
     An array of (start, rank, kind, end, score) in code points, end exclusive;
     empty for a NULL or empty text.
     """
-    text = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.flatten(F.array(*[_spans_of(text, kind, rank) for rank, kind in enumerate(kinds)])))
+    spans = ", ".join(_spans_of(kind, rank) for rank, kind in enumerate(kinds))
+    return _applied(F.coalesce(text, F.lit("")), f"text -> array_sort(flatten(array({spans})))")
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each run of overlapping ``spans`` replaced by its first kind, as in ``[EMAIL]``."""
-    def cut(done: Column, span: Column) -> Column:
-        label = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]),
-                         F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["parts"])
-                        .otherwise(F.array_append(done["parts"], label)).alias("parts"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate(spans, start, cut, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) == 0, text).otherwise(whole)
+    reached = _before_each("transform(it.spans, span -> span.`end`)", "greatest(a, b)")
+    label = f"concat({_cut('by.pieces', 'get(by.reached, place)', 'span.start')}, '[', upper(span.kind), ']')"
+    rest = _cut("by.pieces", "greatest(element_at(by.reached, -1), element_at(it.spans, -1).`end`)", "length(it.text)")
+    return _applied(F.struct(text.alias("text"), spans.alias("spans")), f"""it -> if(size(it.spans) = 0, it.text,
+      transform(array(named_struct('reached', {reached}, 'pieces', {_pieces('it.text')})), by -> concat(array_join(
+        transform(it.spans, (span, place) -> if(span.start >= get(by.reached, place), {label}, '')), ''), {rest}))[0])""")
 
 
 def without_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -136,26 +125,50 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.col("found")).alias("spans"))
 
 
-def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
-    """The valid spans of one kind: what lies between the matches gives their positions."""
-    parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("between"),
-                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
-
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        score = F.lit(kind.score)
-        if kind.context:
-            before = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-            after = F.regexp_extract(F.substring(text, end + 1, F.lit(CONTEXT_CHARS + 1)), _WHOLE_WORDS, 0)
-            near = F.lower(F.concat_ws("\n", F.substring(text, before + 1, start - before), after))
-            score = score + F.when(near.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-                        end.alias("end"), score.alias("score"))
-        keep = part["found"].isNotNull() & kind.valid(part["found"]) & (score >= THRESHOLD)
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(done["spans"], span))
-                        .otherwise(done["spans"]).alias("spans"))
-    none = F.array().cast(_SPANS)
-    folded = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    sign = text.contains(kind.sign) if kind.sign == "@" else text.rlike(kind.sign)
-    return F.when(sign, folded).otherwise(none)
+def _applied(value: Column, function: str) -> Column:
+    """A SQL function of one argument applied to ``value``, which is computed once."""
+    return F.call_function("transform", F.array(value), F.expr(function)).getItem(0)
+
+
+def _spans_of(kind: Kind, rank: int) -> str:
+    """SQL for the valid spans of one kind in ``text``: what lies between the matches gives their positions."""
+    parts = f"""zip_with(split(text, r'{kind.pattern}', -1), regexp_extract_all(text, r'{kind.pattern}', 0), (between, found) ->
+      named_struct('found', found, 'size', length(between) + coalesce(length(found), 0)))"""
+    placed = f"""transform(array({parts}), parts -> filter(
+      zip_with(parts, {_before_each('transform(parts, part -> part.size)', 'a + b')}, (part, before) -> named_struct(
+        'start', before + part.size - length(part.found), 'end', before + part.size, 'found', part.found)),
+      one -> one.found IS NOT NULL AND transform(array(one.found), found -> {kind.valid})[0]))[0]"""
+    score = f"{kind.score}D"
+    if kind.context:
+        before = _cut("pieces", f"greatest(one.start - {CONTEXT_CHARS}, 0)", "one.start")
+        after = f"regexp_extract({_cut('pieces', 'one.`end`', f'one.`end` + {CONTEXT_CHARS + 1}')}, r'{_WHOLE_WORDS}', 0)"
+        score += f" + if(lower(concat_ws('\\n', {before}, {after})) RLIKE r'{kind.context}', {CONTEXT_SCORE}D, 0D)"
+    spans = f"""filter(transform({placed}, one -> named_struct('start', one.start, 'rank', {rank}, 'kind', '{kind.name}',
+      'end', one.`end`, 'score', {score})), one -> one.score >= {THRESHOLD}D)"""
+    if kind.context:
+        spans = f"transform(array({_pieces('text')}), pieces -> {spans})[0]"
+    return f"if(text RLIKE r'{kind.sign}', {spans}, CAST(array() AS {_SPANS}))"
+
+
+def _before_each(values: str, merge: str) -> str:
+    """SQL for what ``merge`` makes of all earlier ones of some whole numbers, for each of them, from 0 on."""
+    def fold(items: str, start: str, total: str) -> str:
+        return f"""aggregate({items}, named_struct('at', {start}, 'before', CAST(array() AS array<int>)), (done, item) ->
+          named_struct('at', {total}, 'before', array_append(done.before, done.at)), done -> done.before)"""
+    over_blocks = fold("blocks", "0", f"aggregate(item, done.at, (a, b) -> {merge})")
+    within = fold("block", "start", f"aggregate(array(item), done.at, (a, b) -> {merge})")
+    return f"""transform(array({values}), numbers -> transform(array(
+      transform(sequence(0, int(size(numbers) div {_BLOCK})), n -> slice(numbers, n * {_BLOCK} + 1, {_BLOCK}))),
+      blocks -> flatten(zip_with(blocks, {over_blocks}, (block, start) -> {within})))[0])[0]"""
+
+
+def _pieces(text: str) -> str:
+    """SQL for ``text`` in pieces of equal length."""
+    return f"regexp_extract_all({text}, r'(?s).{{1,{_PIECE_CHARS}}}', 0)"
+
+
+def _cut(pieces: str, start: str, end: str) -> str:
+    """SQL for the characters from ``start`` to before ``end`` of a text in :func:`_pieces`."""
+    first = f"greatest({start} - n * {_PIECE_CHARS}, 0)"
+    return f"""array_join(transform(sequence(int({start} div {_PIECE_CHARS}), int({end} div {_PIECE_CHARS})), n ->
+      substring(get({pieces}, n), {first} + 1, least({end} - n * {_PIECE_CHARS}, {_PIECE_CHARS}) - {first})), '')"""
