@@ -113,7 +113,9 @@ def mixed_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     its words, line breaks included. Identical rows are mixed as one document. A
     row's further columns stay out.
     """
-    key = F.xxhash64("doc_id", "source", text)
+    # Two hashes, as among billions of documents some would share one and be lost.
+    key = F.struct(F.xxhash64("doc_id", "source", text).alias("one"),
+                   F.xxhash64(F.lit("other"), "doc_id", "source", text).alias("other"))
     distinct = documents.select("doc_id", "source", key.alias("key"), word_count(F.col(text)).alias("words")).distinct()
     sized = sized_documents(distinct, F.col("words"), ["doc_id", "key"])
     pieces = (mixing_schedule(sized, source_targets(sized)).groupBy("row")
