@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regmarket.operators import arrivals
 from regmarket.operators import registrations as reg
+from regmarket.plans import settings
+from regmarket.session import work_path
 from regmarket.sources import tables
+from regmarket.sources.versions import VersionedTable
 from regmarket.streaming import feed_replay
 
 
@@ -46,3 +50,19 @@ def registrations_office_month_stream(spark: SparkSession, folder: str, delay_da
 def registrations_stream_dedup(spark: SparkSession, folder: str, retention_days: int = 30) -> DataFrame:
     """Records the live-feed de-duplication forwards, computed over the whole feed in one batch."""
     return feed_replay.forwarded_records(tables.registrations(spark, folder), retention_days)
+
+
+def silent_offices(spark: SparkSession, folder: str, gap_days: int = 3) -> DataFrame:
+    """Stretches of more than ``gap_days`` days in which an office sent no record."""
+    return arrivals.silent_offices(tables.registrations(spark, folder), tables.offices(spark, folder), gap_days)
+
+
+def registration_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's registrations grew as records kept arriving."""
+    return arrivals.registration_vintages(tables.registrations(spark, folder))
+
+
+def feed_summaries(spark: SparkSession, folder: str, ranges=settings.SUMMARY_RANGES, path: str | None = None) -> DataFrame:
+    """Store a summary of every office and month received at ``path`` and answer the ranges from these."""
+    table = VersionedTable(spark, path or work_path(spark, "feed-summaries"))
+    return arrivals.summary_of_ranges(table.replace(arrivals.feed_summaries(tables.registrations(spark, folder))), list(ranges))

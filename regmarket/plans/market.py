@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regmarket.operators import clusters, forecast, history, quality
+from regmarket.operators import areas, breaks, clusters, forecast, history, quality
 from regmarket.operators import registrations as reg
 from regmarket.operators.enrich import enrich_facts
 from regmarket.plans import dashboard, ingest, settings
@@ -44,6 +44,25 @@ def market_history(spark: SparkSession, folder: str, state: str = settings.STATE
     return VersionedTable(spark, path or work_path(spark, "market-history")).replace(rows)
 
 
+def market_totals_by_level(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+    """Registrations of every office, district and the state, by month, by year and overall."""
+    return areas.totals_by_level(market_history(spark, folder, state), tables.offices(spark, folder), state)
+
+
+def ev_share_breaks(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:
+    """The months in which an office's EV share moved to a new level."""
+    return breaks.ev_share_breaks(market_history(spark, folder, state))
+
+
+def reconciled_forecasts(spark: SparkSession, folder: str, state: str = settings.STATE,
+                         last_month=settings.LAST_MONTH) -> DataFrame:
+    """Forecasts of offices, districts and the state that add up, for the last month and the one after it."""
+    offices = tables.offices(spark, folder)
+    path = work_path(spark, "base-forecasts")
+    areas.base_forecasts(market_history(spark, folder, state), offices, state, last_month).write.parquet(path)
+    return areas.reconciled(spark.read.parquet(path), offices)
+
+
 def office_fuel_mix_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Offices grouped by their fuel-label and maker mixes."""
     return clusters.office_fuel_mix_clusters(tables.stored_facts(spark, folder), dashboard.facts(spark, folder), k, seed)

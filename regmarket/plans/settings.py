@@ -4,6 +4,8 @@ Every job takes these as keyword arguments, so another state or focus list
 needs no code change.
 """
 
+import datetime as dt
+
 # State whose offices the reports cover; titles of other states' offices
 # parse to an unknown office.
 STATE = "Norvana"
@@ -30,3 +32,10 @@ RECONCILE_TO = (2026, 6)
 
 # First month of the EV-share trend's x axis.
 TREND_ORIGIN_YEAR = 2024
+
+# Ranges of months, first and last, that the stored summaries of the feed are asked about.
+SUMMARY_RANGES = ((dt.date(2026, 1, 1), dt.date(2026, 3, 1)), (dt.date(2026, 4, 1), dt.date(2026, 6, 1)),
+                  (dt.date(2026, 1, 1), dt.date(2026, 8, 1)))
+
+# Last month of the market history, which forecasts are held against.
+LAST_MONTH = dt.date(2026, 6, 1)
