@@ -8,14 +8,14 @@ bound are compared. All of it are column expressions.
 
 Longer wordings, and notices inside a paragraph or over several lines, are found by
 :func:`licence_passages`. It looks up the bigrams of whole texts among those of all
-templates, and counts per template those that lie about as far apart as there.
+templates, and compares every stretch of them with the templates it may be close to.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regmarket.llm.licence_texts import templates
@@ -89,6 +89,60 @@ def licence_lines(documents: DataFrame, text: str = "text", key: str = "doc_id",
             .select(F.col("key").alias(key), (F.col("place") + 1).alias("line_number"), "best.licence", "best.dice"))
 
 
+# Words that many texts have, so that looking for them would sort out few.
+FREQUENT = set("""a above all and any are as at by charge conditions either file following for free from general if in
+    included including is may of option or other person provided public purpose released rights source subject terms that
+    the this to under use version with without work you""".split())
+
+
+def telling_words(wordings: list[tuple[str, str]], min_dice: float = MIN_DICE) -> list[str]:
+    """Words one of which every text has that words a licence closely enough.
+
+    A passage can only reach ``min_dice`` with a certain share of a wording's
+    bigrams. Words are added until fewer than that are left without any of them.
+    """
+    chosen: list[str] = []
+    for words in sorted((notice_words(text) for _, text in wordings), key=len):
+        pairs = {*zip(words, words[1:], strict=False)}
+        least = len(pairs) * min_dice / (2 - min_dice)
+        for word in sorted({*words}, key=lambda one: (one not in chosen, one in FREQUENT or one.isdigit(), -len(one), one)):
+            if not pairs or len(pairs) < least:
+                break
+            chosen += [word] if word not in chosen else []
+            pairs = {pair for pair in pairs if word not in pair}
+    return chosen
+
+
+def apart(finds: Column) -> Column:
+    """The finds (first_word, last and others) of an array, less those that overlap one kept before them."""
+    return F.aggregate(finds, F.filter(finds, lambda _: F.lit(False)), lambda kept, find: F.when(
+        F.exists(kept, lambda one: (one["first_word"] <= find["last"]) & (find["first_word"] <= one["last"])), kept)
+        .otherwise(F.array_append(kept, find)))
+
+
+def closest_passages(hits: Column, pairs: Column, min_dice: float) -> Column:
+    """(first_word, last, common, dice) of the passages closest to a wording of ``pairs`` distinct bigrams.
+
+    ``hits`` are the places ``at`` of its bigrams in a text, in order, with the
+    ``number`` of each. From every place on, all ends are tried that can still
+    reach ``min_dice``.
+    """
+    longest = F.floor(pairs * ((2 - min_dice) / min_dice)).cast("int") + 1
+
+    def from_here(first: Column, place: Column) -> Column:
+        def step(state: Column, hit: Column) -> Column:
+            seen = F.array_union(state["seen"], F.array(hit["number"]))
+            return F.struct(seen.alias("seen"), F.greatest(state["best"], F.struct(
+                (2 * F.size(seen) / (pairs + hit["at"] - first["at"] + 1)).alias("dice"), F.size(seen).alias("common"),
+                hit["at"].alias("last"))).alias("best"))
+        start = F.struct(F.array().cast("array<int>").alias("seen"), F.struct(
+            F.lit(0.0).alias("dice"), F.lit(0).alias("common"), F.lit(0).alias("last")).alias("best"))
+        best = F.aggregate(F.slice(hits, place + 1, longest), start, step, lambda state: state["best"])
+        return F.struct((-best["dice"]).alias("far"), first["at"].alias("first_word"), best["last"].alias("last"),
+                        best["common"].alias("common"))
+    return apart(F.array_sort(F.filter(F.transform(hits, from_here), lambda find: find["far"] <= -min_dice)))
+
+
 def licence_passages(documents: DataFrame, text: str = "text", key: str = "doc_id",
                      wordings: list[tuple[str, str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """(key, first_word, n_words, licence, dice) for each passage that words a licence, across line breaks.
@@ -96,37 +150,28 @@ def licence_passages(documents: DataFrame, text: str = "text", key: str = "doc_i
     Words are runs of ASCII letters and digits, counted from 0. A passage is
     compared with a template by the distinct bigrams they have in common, twice
     their number over the bigrams of both. Of finds that overlap, the one with most
-    bigrams in common is reported. Only texts that mention a licence, a permission,
-    redistribution or the public domain are searched. NULL and empty texts have no
-    find, and rows are reported as often as they repeat.
+    bigrams in common is reported. NULL and empty texts have no find, and rows are
+    reported as often as they repeat.
     """
-    spark, rows = documents.sparkSession, []
-    for number, (licence, wording) in enumerate(wordings or templates()):
+    wordings, rows = wordings or templates(), []
+    for template, (licence, wording) in enumerate(wordings):
         words = notice_words(wording)
-        places: dict[str, int] = {}
-        for place, pair in enumerate(zip(words, words[1:], strict=False)):
-            places.setdefault(" ".join(pair), place)
-        rows += [(pair, number, licence, place, len(places), max(2, len(places) // 4)) for pair, place in places.items()]
-    known = spark.createDataFrame(rows, "pair string, template int, licence string, place int, pairs int, band int")
-    speaking = F.lower(text).rlike("licen[cs]|spdx|permission|redistribut|public domain")
+        distinct = sorted({" ".join(pair) for pair in zip(words, words[1:], strict=False)})
+        rows += [(pair, template, licence, number, len(distinct)) for number, pair in enumerate(distinct)]
+    known = documents.sparkSession.createDataFrame(rows, "pair string, template int, licence string, number int, pairs int")
+    speaking = F.lower(text).rlike(rf"\b({'|'.join(telling_words(wordings, min_dice))})\b")
     pairs = (documents.where(speaking).select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
                                               line_words(F.col(text)).alias("words"))
              .select("row", "key", F.posexplode(bigrams("words")).alias("at", "pair")))
-    # Bands of offsets overlap by half, so that a few words more or less don't split a find.
-    offset = F.floor((F.col("at") - F.col("place")) / F.col("band"))
-    common = (pairs.join(F.broadcast(known), "pair")
-              .select("row", "key", "template", "licence", "pairs", "pair", "at", F.explode(F.array(offset, offset - 1)).alias("near"))
-              .groupBy("row", "key", "template", "licence", "pairs", "near")
-              .agg(F.countDistinct("pair").alias("common"), F.min("at").alias("first_word"), F.max("at").alias("last"))
-              .withColumn("dice", 2 * F.col("common") / (F.col("pairs") + F.col("last") - F.col("first_word") + 1))
-              .where(F.col("dice") >= min_dice))
-    order = Window.partitionBy("row").orderBy("first_word", "last")
-    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    best = F.max_by(F.struct("first_word", (F.col("last") - F.col("first_word") + 2).alias("n_words"), "licence", "dice"),
-                    F.struct("common", "dice", F.col("template") * -1))
-    return (common.withColumn("opens", (F.coalesce(reached, F.lit(-1)) < F.col("first_word")).cast("int"))
-            .withColumn("group", F.sum("opens").over(order)).groupBy("row", "key", "group").agg(best.alias("best"))
-            .select(F.col("key").alias(key), "best.*"))
+    finds = (pairs.join(F.broadcast(known), "pair").groupBy("row", "key", "template", "licence", "pairs")
+             .agg(F.collect_list(F.struct("at", "number")).alias("hits"))
+             .where(F.size(F.array_distinct("hits.number")) >= F.col("pairs") * (min_dice / (2 - min_dice)) - 1e-9)
+             .withColumn("hits", F.array_sort("hits"))
+             .select("row", "key", "template", "licence", F.inline(closest_passages(F.col("hits"), F.col("pairs"), min_dice))))
+    ranked = F.struct((-F.col("common")).alias("fewer"), "far", "template", "first_word", "last", "licence")
+    return (finds.groupBy("row", "key").agg(F.array_sort(F.collect_list(ranked)).alias("finds"))
+            .select(F.col("key").alias(key), F.inline(apart(F.col("finds"))))
+            .select(key, "first_word", (F.col("last") - F.col("first_word") + 2).alias("n_words"), "licence", (-F.col("far")).alias("dice")))
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
