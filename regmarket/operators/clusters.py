@@ -140,8 +140,11 @@ def maker_name_clusters(names: DataFrame, aliases: DataFrame) -> DataFrame:
     key the proposed name is the canonical name of a spelling that is already
     an alias, else a spelling that is already a canonical name, else the most
     frequent spelling without a misspelling (ties by name). One row per spelling
-    that is neither an alias already nor the proposed name itself.
+    that is neither an alias already nor the proposed name itself. The spellings
+    are used many times, so they are checkpointed: what counts them runs once.
     """
+    checkpoint_root(names.sparkSession)
+    names = names.checkpoint()
     canon = aliases.select(F.col("alias").alias("name"), F.col("canonical").alias("_canonical"))
     canonical_names = aliases.select(F.col("canonical").alias("name")).distinct().withColumn("_is_canonical",
                                                                                              F.lit(True))

@@ -108,3 +108,18 @@ def test_backtest_holds_out_the_last_month(spark):
     assert got["NV1"]["held_out_month"] == dt.date(2025, 7, 1) and got["NV1"]["actual"] == 120.0
     assert got["NV1"]["abs_error"] == pytest.approx(0.0, abs=1e-6) and got["NV1"]["naive_abs_error"] == 10.0
     assert got["NV2"]["forecast"] == pytest.approx(100.0) and got["NV2"]["abs_error"] == pytest.approx(60.0)
+
+
+def test_the_spellings_are_counted_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+    names = spark.createDataFrame([("Kestrel Motors Ltd", 5), ("KESTREL MOTORS", 3), ("Kestrl Motors", 1)], "name string, rows long")
+    aliases = spark.createDataFrame([], "alias string, canonical string")
+    found = clusters.maker_name_clusters(names.mapInPandas(counted, names.schema), aliases).collect()
+    assert {row.name: row.proposed_canonical for row in found} == {
+        "KESTREL MOTORS": "Kestrel Motors Ltd", "Kestrl Motors": "Kestrel Motors Ltd"}
+    assert read.value == 3
