@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from regmarket import defaults
 from regmarket.functions import is_ev, month_start
 from regmarket.operators.ordering import running_max
+from regmarket.session import checkpoint_root, work_path
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -33,20 +34,21 @@ def _micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
-def with_arrival_watermark(feed: DataFrame, seen_before: datetime | None = None) -> DataFrame:
+def with_arrival_watermark(rows: DataFrame, seen_before: datetime | None = None, feed: DataFrame | None = None) -> DataFrame:
     """Add ``_arrival`` (microseconds) and ``_seen_max``: the greatest ``registered_at`` among
     records received strictly earlier (NULL for records with nothing received before them).
-    ``seen_before`` is the greatest among records received before all of ``feed``.
+    ``seen_before`` is the greatest among records received before all of the feed, and
+    ``feed`` is the whole feed where ``rows`` are only some of its records.
 
     The feed is first reduced to one row per distinct arrival instant (a
     partial aggregation, so records arriving together collapse in every task).
     The running maximum over those rows joins back to the records.
     """
-    rows = feed.withColumn("_arrival", _micros(F.col("received_at")))
-    arrivals = rows.groupBy("_arrival").agg(F.max("registered_at").alias("_mx"))
+    arrival = _micros(F.col("received_at")).alias("_arrival")
+    arrivals = (rows if feed is None else feed).groupBy(arrival).agg(F.max("registered_at").alias("_mx"))
     seen = running_max(arrivals, [F.col("_arrival")], "_mx", "_seen_max").select(
         "_arrival", F.greatest("_seen_max", F.lit(seen_before).cast("timestamp_ntz")).alias("_seen_max"))
-    return rows.join(seen, "_arrival", "left")
+    return rows.select("*", arrival).join(seen, "_arrival", "left")
 
 
 def counted_records(feed: DataFrame, delay_days: int = 7, seen_before: datetime | None = None) -> DataFrame:
@@ -92,16 +94,27 @@ def forwarded_records(feed: DataFrame, retention_days: int = 30, seen_before: da
     Copies normally share their ``registered_at``. Then a copy is forwarded
     exactly if it is the first or behind the watermark, and no registration's
     records need to meet in one task. Only registrations whose copies differ in
-    it are gone through in order of arrival.
+    it are gone through in order of arrival. A record without any copy is
+    forwarded as it is and needs no watermark.
 
     ``seen_before`` and ``remembered`` (reg_id, registered_at) carry over from
     the records before ``feed``.
     """
-    # Identical rows collapse in a partial aggregation before any shuffle, so
-    # a registration sent very many times costs one row per task.
+    feed = feed.select(*FEED_COLUMNS).where("reg_id IS NOT NULL")
+    ids = feed.select("reg_id") if remembered is None else feed.select("reg_id").unionAll(remembered.select("reg_id"))
+    # As a table of its own, whose size is known, the ids reach the feed by broadcast unless they are very many.
+    path = work_path(feed.sparkSession, "repeated-ids")
+    ids.groupBy("reg_id").count().where("count > 1").select("reg_id").write.parquet(path)
+    repeated = feed.sparkSession.read.parquet(path)
+    single = feed.join(repeated, "reg_id", "left_anti").select(*FEED_COLUMNS)
+    # Identical rows collapse in a partial aggregation before any further shuffle.
+    copies = feed.join(repeated, "reg_id", "left_semi").select(*FEED_COLUMNS).distinct()
     limit = F.col("_seen_max") - F.make_interval(days=F.lit(retention_days))
-    marked = (with_arrival_watermark(feed.select(*FEED_COLUMNS).distinct(), seen_before)
+    marked = (with_arrival_watermark(copies, seen_before, feed)
               .select(F.struct("_arrival", *FEED_COLUMNS).alias("_row"), F.col("reg_id").alias("_id"), limit.alias("_limit")))
+    # Used several times below; without this the whole feed would be shuffled each time.
+    checkpoint_root(feed.sparkSession)
+    marked = marked.checkpoint()
     if remembered is not None:
         earlier = [F.lit(_REMEMBERED).alias("_arrival"), *[
             F.col(c) if c in remembered.columns else F.lit(None).cast(feed.schema[c].dataType).alias(c) for c in FEED_COLUMNS]]
@@ -121,4 +134,5 @@ def forwarded_records(feed: DataFrame, retention_days: int = 30, seen_before: da
     mixed = (marked.filter("_mixed").groupBy("_id")
              .agg(F.array_sort(F.collect_list(F.struct("_row", "_limit"))).alias("_items"))
              .select(F.inline(F.aggregate("_items", F.array().cast(f"array<{row_type}>"), step))))
-    return plain.unionByName(mixed).where(F.col("_arrival") != _REMEMBERED).select(*FEED_COLUMNS)
+    forwarded = plain.unionByName(mixed).where(F.col("_arrival") != _REMEMBERED).select(*FEED_COLUMNS)
+    return single.unionByName(forwarded)

@@ -66,3 +66,15 @@ def test_streams_equal_the_replay_across_restarts(spark, scratch, records):
 def test_batch_replay(spark, records):
     feed = spark.createDataFrame(records + records[:40], schemas.REGISTRATIONS)
     assert Counter(map(tuple, feed_replay.forwarded_records(feed).collect())) == replay(records)[0]
+
+
+def test_forwarding_sends_the_feed_through_few_shuffles(spark):
+    """Most records have no copy, and only those that have one are gone through more than once."""
+    feed = spark.range(1000).selectExpr(
+        "id AS reg_id", "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(0, 0, id) AS registered_at",
+        "timestamp_ntz'2026-01-02 00:00:00' + make_dt_interval(0, 0, id) AS received_at", "'NV1' AS office_code",
+        "'Norvana' AS state", "'MOTOR CAR' AS vehicle_class", "'KESTREL' AS maker", "'PETROL' AS fuel")
+    forwarded = feed_replay.forwarded_records(feed)
+    plan = forwarded._jdf.queryExecution().executedPlan().toString()
+    assert forwarded.count() == 1000
+    assert plan.count("Range (0, 1000") == 1 and plan.count("Exchange hashpartitioning") <= 4, plan
