@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from regmarket.llm.texts import as_bytes, each_text, stored
+from regmarket.session import release_shuffles
 from regmarket.sources.tables import read_table
 
 MIN_CHARS = 160
@@ -108,14 +109,18 @@ def shared_passages(documents: DataFrame, text: str = "text", key: str = "doc_id
     with the first. A passage can be missed where each of its chunks also stands
     by itself in an earlier document. What a text repeats only within itself, and documents without a
     key, are not reported; rows with one key are one document.
+
+    The shared chunks and the pairs of documents are written as tables, and the
+    shuffle files of each step are deleted before the next one fills the disks.
     """
     keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     cut = (keyed.select("key", F.explode(chunks("text")).alias("chunk"))
            .select("key", "chunk.digest", (F.col("chunk.start") * F.lit(2 * MAX_CHUNK).cast("long")
                                            + F.col("chunk.end") - F.col("chunk.start")).alias("span")))
     place = F.struct("key", "span")
-    shared = (cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first.key != last.key"))
+    shared = stored(cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where("first.key != last.key"), "shared-chunks")
+    release_shuffles(documents.sparkSession)
     holder = F.when(F.col("first.key") == F.col("key"), F.col("last")).otherwise(F.col("first"))
     held = (cut.join(shared, "digest").withColumn("holder", holder)
             .select("key", _start("span").alias("start"), F.expr(f"cast(span % {2 * MAX_CHUNK} as int)").alias("length"),
@@ -140,6 +145,7 @@ def shared_passages(documents: DataFrame, text: str = "text", key: str = "doc_id
     there = prints.select(F.col("key").alias("holder"), F.col("print").alias("other_print"))
     pairs = stored(pairs.join(prints, "key").join(there, "holder")
                    .select("key", "holder", "places", (F.col("print") == F.col("other_print")).alias("copies")), "pairs")
+    release_shuffles(documents.sparkSession)
 
     @arrow_udf("array<struct<start:int,end:int>>")
     def compared(texts: pa.Array, others: pa.Array, all_places: pa.Array) -> pa.Array:
