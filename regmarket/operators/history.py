@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regmarket import defaults
@@ -57,8 +57,9 @@ def market_history(files: DataFrame, stored: DataFrame, feed: DataFrame, aliases
     sums = [rows.groupBy(*cells[:4]).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
             .withColumn("rank", F.lit(rank)) for rank, rows in enumerate(sources)]
     every = sums[0].unionByName(sums[1]).unionByName(sums[2])
-    first = every.groupBy(*OFFICE_MONTH).agg(F.min("rank").alias("rank"))
-    chosen = canonical_brand(every.join(first, [*OFFICE_MONTH, "rank"]), aliases)
+    # An office-month has few makers and fuels by now; a join with the first ranks would work out all sources twice.
+    first = F.min("rank").over(Window.partitionBy(*OFFICE_MONTH))
+    chosen = canonical_brand(every.withColumn("first", first).where("rank = first").drop("first"), aliases)
     return (chosen.groupBy(*OFFICE_MONTH, "brand", fuel_class(F.col("fuel")).alias("fuel"), "rank")
             .agg(F.sum("count").cast("bigint").alias("total_vehicles"))
             .select(*OFFICE_MONTH, "brand", "fuel", "total_vehicles",

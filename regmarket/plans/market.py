@@ -8,7 +8,7 @@ from regmarket.operators import areas, breaks, clusters, forecast, history, qual
 from regmarket.operators import registrations as reg
 from regmarket.operators.enrich import enrich_facts
 from regmarket.plans import dashboard, ingest, settings
-from regmarket.session import checkpoint_root, work_path
+from regmarket.session import checkpoint_root, small_shuffle_tasks, work_path
 from regmarket.sources import tables
 from regmarket.sources.versions import VersionedTable
 
@@ -39,9 +39,11 @@ def forecast_backtest(spark: SparkSession, folder: str, state: str = settings.ST
 
 def market_history(spark: SparkSession, folder: str, state: str = settings.STATE, path: str | None = None) -> DataFrame:
     """Publish the monthly history of the whole period as the table at ``path``, for the dashboard."""
+    feed = tables.registrations(spark, folder)
     rows = history.market_history(ingest.decoded_reports(spark, folder, state), tables.stored_facts(spark, folder),
-                                  tables.registrations(spark, folder), tables.maker_aliases(spark, folder), state)
-    return VersionedTable(spark, path or work_path(spark, "market-history")).replace(rows)
+                                  feed, tables.maker_aliases(spark, folder), state)
+    with small_shuffle_tasks(spark, feed.count()):
+        return VersionedTable(spark, path or work_path(spark, "market-history")).replace(rows)
 
 
 def market_totals_by_level(spark: SparkSession, folder: str, state: str = settings.STATE) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from regmarket import schemas
 from regmarket.operators import history, reports
 from regmarket.plans import refresh, stored
+from regmarket.session import small_shuffle_tasks
 from regmarket.sources.versions import VersionedTable
 
 FILES = ("path string, modification_time timestamp_ntz, error string, title string, rto string, month string, "
@@ -20,6 +21,16 @@ def day(month, number):
     return dt.datetime(2026, month, number)
 
 
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(key) for key in keys]
+    for rows, partitions in ((1000, "8"), (50_000_000, "100")):
+        with pytest.raises(ZeroDivisionError), small_shuffle_tasks(spark, rows):
+            assert [spark.conf.get(key) for key in keys] == [partitions, "8m"]
+            raise ZeroDivisionError
+        assert [spark.conf.get(key) for key in keys] == before
+
+
 def test_a_reader_sees_one_version(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/table")
     assert not table.exists()
@@ -85,6 +96,15 @@ def test_each_office_month_comes_from_one_source(spark):
                    ("N1", feb, "Z", "EV", 0, "stored"), ("N1", mar, "K", "EV", 2, "records")}
 
 
+def test_history_reduces_the_feed_once(spark):
+    files = spark.createDataFrame([("a", day(3, 1), None, "t", "A - N1", "JAN", "2026", [("K", "PETROL", 2)])], FILES)
+    loads = spark.createDataFrame([("t", "A - N1", "K", "PETROL", 6, "2", "2026", "b2")], schemas.STORED)
+    feed = spark.createDataFrame([(1, day(3, 5), day(3, 6), "N1", "Norvana", "MOTOR CAR", "K", "PURE EV")], schemas.REGISTRATIONS)
+    rows = history.market_history(files, loads, feed, spark.createDataFrame([("K2", "K")], "alias string, canonical string"), "Norvana")
+    sources = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sources.count("Aggregate [reg_id") == 1
+
+
 def test_plan_lists_missing_and_changed_reports(spark):
     manifest = spark.createDataFrame([("N1", "A - N1", 2026, month, "t") for month in (1, 2, 3)],
                                      "office_code string, office_label string, year int, month int, title string")
