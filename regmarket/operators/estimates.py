@@ -24,7 +24,7 @@ def counting_reports(manifest: DataFrame, files: DataFrame) -> DataFrame:
     latest = F.max_by("facts", F.struct("modification_time", "path"))
     newest = (report_periods(files).filter(F.size("facts") > 0)
               .groupBy("office_label", "year", "month").agg(latest.alias("facts")))
-    return manifest.join(newest, ["office_label", "year", "month"]).select(*_KEYS, "facts")
+    return manifest.hint("merge").join(newest, ["office_label", "year", "month"]).select(*_KEYS, "facts")
 
 
 def estimated_reports(reports: DataFrame, missing: DataFrame) -> DataFrame:
@@ -34,15 +34,18 @@ def estimated_reports(reports: DataFrame, missing: DataFrame) -> DataFrame:
     office's average report times the month's level: the month's total relative
     to what its offices report on average, 1 for a month without reports. Only
     estimates above 0 are listed; an office without reports has none.
+
+    What has a row per office is merged by office: as broadcasts, these tables
+    would all pass through the driver and grow there with the offices.
     """
     facts = reports.select(*_KEYS, F.inline("facts"))
     pattern = facts.groupBy("brand", "fuel").agg(F.sum("count").cast("double").alias("pattern"))
-    numbers = reports.groupBy("office_code").agg(F.count("*").alias("reports"))
+    numbers = reports.groupBy("office_code").agg(F.count("*").alias("reports")).hint("merge")
     average = (facts.groupBy("office_code", "brand", "fuel").agg(F.sum("count").alias("count")).join(numbers, "office_code")
                .select("office_code", "brand", "fuel", (F.col("count") / F.col("reports")).alias("average")))
     brands = average.groupBy("office_code", "brand").agg(F.sum("average").alias("of_brand"))
     fuels = average.groupBy("office_code", "fuel").agg(F.sum("average").alias("of_fuel"))
-    cells = brands.join(fuels, "office_code").join(pattern, ["brand", "fuel"])
+    cells = brands.join(fuels.hint("merge"), "office_code").join(pattern, ["brand", "fuel"])
 
     def fit(cells: pa.Table) -> pa.Table:
         brand, fuel = (cells[name].combine_chunks().dictionary_encode() for name in ("brand", "fuel"))
@@ -56,10 +59,10 @@ def estimated_reports(reports: DataFrame, missing: DataFrame) -> DataFrame:
     usual = cells.groupBy("office_code").applyInArrow(fit, "office_code string, brand string, fuel string, estimate double")
 
     totals = facts.groupBy(*_KEYS).agg(F.sum("count").alias("total"))
-    expected = average.groupBy("office_code").agg(F.sum("average").alias("expected"))
+    expected = average.groupBy("office_code").agg(F.sum("average").alias("expected")).hint("merge")
     levels = (totals.join(expected, "office_code").groupBy("year", "month")
               .agg((F.sum("total") / F.sum("expected")).alias("level")))
-    return (missing.select(*_KEYS).join(levels, ["year", "month"], "left").join(usual, "office_code")
+    return (missing.select(*_KEYS).join(levels, ["year", "month"], "left").join(usual.hint("merge"), "office_code")
             .withColumn("estimate", F.col("estimate") * F.coalesce("level", F.lit(1.0)))
             .filter("estimate > 0").select(*_KEYS, "brand", "fuel", "estimate"))
 

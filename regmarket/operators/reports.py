@@ -183,7 +183,7 @@ def reports_in_force(feed: DataFrame, files: DataFrame, offices: DataFrame, stat
 
 def missing_reports(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Manifest rows for which no usable report arrived."""
-    received = received_reports(files)
+    received = received_reports(files).hint("merge")
     return (manifest.join(received, ["office_label", "year", "month"], "left_anti")
             .select("office_code", "office_label", "year", "month", "title")
             .orderBy("office_code", "year", "month"))
