@@ -238,3 +238,21 @@ def test_every_landed_file_is_accounted_for(spark, scratch):
     csvs = {os.path.dirname(path) for path in glob.glob(f"{scratch}/csv/*/*/*.csv")}
     assert len(csvs) == 2 and all(path.endswith("report=r_tabular.csv") for path in csvs)
     assert spark.read.parquet(f"{scratch}/failed").count() == 2
+
+
+def test_files_are_not_listed_one_by_one_through_the_jvm(spark, tmp_path, monkeypatch):
+    client, calls = spark._jvm._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(1) or send(*args, **kwargs))
+    used = []
+    for count in (5, 300):
+        folder = tmp_path / str(count) / "below"
+        folder.mkdir(parents=True)
+        for number in range(count):
+            (folder / f"{number}.xlsx").write_bytes(b"x" * (number % count))
+        calls.clear()
+        found = workbooks.scan_report_folder(spark, str(folder.parent), recursive=True)
+        used.append(len(calls))
+        assert [row.path for row in found.where("length = 0").select("path").collect()] == [f"file:{folder}/0.xlsx"]
+        assert found.count() == count and workbooks.scan_report_folder(spark, str(folder.parent)).count() == 0
+    assert used[1] < used[0] + 100
