@@ -31,6 +31,14 @@ def test_more_rows_are_dealt_to_more_tasks(spark):
         assert [spark.conf.get(key) for key in keys] == before
 
 
+def test_tables_are_read_in_small_tasks(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    with small_shuffle_tasks(spark, 1000):
+        assert spark.conf.get(key) == "8m"
+    assert spark.conf.get(key) == before
+
+
 def test_a_reader_sees_one_version(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/table")
     assert not table.exists()
