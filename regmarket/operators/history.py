@@ -31,9 +31,15 @@ def _placed(rows: DataFrame) -> DataFrame:
 
 
 def _latest(rows: DataFrame, version: Column) -> DataFrame:
-    """The rows of each office-month that have its greatest ``version``."""
+    """The rows of each office-month that have its greatest ``version``.
+
+    The rows may be whole reports, which take far less room stored than
+    unpacked. By their stored size Spark would copy them all to every task and
+    unpack them in one, so the join is told to deal them out and keep only the
+    versions in memory.
+    """
     rows = rows.withColumn("_version", version)
-    newest = rows.groupBy(*OFFICE_MONTH).agg(F.max("_version").alias("_newest"))
+    newest = rows.groupBy(*OFFICE_MONTH).agg(F.max("_version").alias("_newest")).hint("shuffle_hash")
     return rows.join(newest, OFFICE_MONTH).where("_version = _newest").drop("_version", "_newest")
 
 

@@ -113,6 +113,19 @@ def test_history_reduces_the_feed_once(spark):
     assert sources.count("Aggregate [reg_id") == 1
 
 
+def test_reports_and_loads_are_dealt_out_to_pick_the_latest(spark, scratch):
+    files = [("a", day(3, 1), None, "t", "A - N1", "JAN", "2026", [("K", "PETROL", 2)])]
+    loads = [("t", "A - N1", "K", "PETROL", 6, "2", "2026", "b2")]
+    for rows, schema, name in ((files, FILES, "files"), (loads, schemas.STORED, "loads")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}")
+    rows = history.market_history(
+        spark.read.parquet(f"{scratch}/files"), spark.read.parquet(f"{scratch}/loads"), spark.createDataFrame([], schemas.REGISTRATIONS),
+        spark.createDataFrame([("K2", "K")], "alias string, canonical string"), "Norvana")
+    assert {(row.brand, row.total_vehicles, row.source) for row in rows.collect()} == {("K", 2, "report"), ("K", 6, "stored")}
+    joins = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "_newest" in line and "HashJoin" in line]
+    assert joins and all("ShuffledHashJoin" in join and "BuildRight" in join for join in joins)
+
+
 def test_plan_lists_missing_and_changed_reports(spark):
     manifest = spark.createDataFrame([("N1", "A - N1", 2026, month, "t") for month in (1, 2, 3)],
                                      "office_code string, office_label string, year int, month int, title string")
