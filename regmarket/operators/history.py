market_history: keep records of reported months out of the shuffles

Symptom: The history shuffled several times what it reads, mostly feed records that it then dropped because their office-month has a report.
Evidence: Over 474,000 records, 51 MB of shuffle were written: all records with their makers and fuels to find the current ones, then their counts twice more.
Fix: Records of reported office-months go through the first shuffle without maker and fuel, where they only show which record is current, and are left out right after it. Counts are grouped by fuel class from the start. The list of reported office-months is broadcast; it grows with offices and months, not with records.
Effect: at 1 GB of input CPU 1219 -> 1034 s, shuffle 5.58 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 147 -> 159 MB; at 6 GB of input CPU 5357 -> 4637 s, shuffle 34.50 -> 17.44 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.69 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 277 -> 202 MB; with hot keys, at 1 GB of input CPU 1124 -> 1128 s, shuffle 5.20 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 147 -> 159 MB.

@@ -51,22 +51,28 @@ def market_history(files: DataFrame, stored: DataFrame, feed: DataFrame, aliases
     reports.
     """
     cells = ["office_code", "month_start", "brand", "fuel", "count"]
-    reports = _latest(_placed(files.where(F.col("error").isNull() & (F.size("facts") > 0))),
-                      F.struct("modification_time", "path"))
-    records = reg.car_records(reg.dedup_registrations(feed), state)
+    usable = _placed(files.where(F.col("error").isNull() & (F.size("facts") > 0)))
+    reports = _latest(usable, F.struct("modification_time", "path"))
+    # One row per office and month, however many records there are.
+    reported = F.broadcast(usable.select(*OFFICE_MONTH, F.lit(True).alias("reported")).distinct())
+    # Records of reported office-months only show which record of a registration is the current one. Their makers and
+    # fuels need no shuffle: they are compared last, among records of the same office and month.
+    feed = feed.withColumn("month_start", month_start("registered_at")).join(reported, OFFICE_MONTH, "left")
+    feed = feed.withColumns({name: F.when(F.col("reported").isNull(), F.col(name)) for name in ("maker", "fuel")})
+    records = reg.car_records(reg.dedup_registrations(feed), state).withColumn("month_start", month_start("registered_at"))
+    records = records.join(reported, OFFICE_MONTH, "left_anti")
     sources = [
         reports.select(*OFFICE_MONTH, F.inline("facts")).select(*cells),
         _latest(_placed(stored), F.col("batch_id")).select(*cells),
-        records.select("office_code", month_start("registered_at").alias("month_start"), F.col("maker").alias("brand"),
-                       "fuel", F.lit(1).cast("bigint").alias("count")),
+        records.select(*OFFICE_MONTH, F.col("maker").alias("brand"), "fuel", F.lit(1).cast("bigint").alias("count")),
     ]
-    sums = [rows.groupBy(*cells[:4]).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
+    sums = [rows.groupBy(*cells[:3], fuel_class(F.col("fuel")).alias("fuel")).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
             .withColumn("rank", F.lit(rank)) for rank, rows in enumerate(sources)]
     every = sums[0].unionByName(sums[1]).unionByName(sums[2])
     # An office-month has few makers and fuels by now; a join with the first ranks would work out all sources twice.
     first = F.min("rank").over(Window.partitionBy(*OFFICE_MONTH))
     chosen = canonical_brand(every.withColumn("first", first).where("rank = first").drop("first"), aliases)
-    return (chosen.groupBy(*OFFICE_MONTH, "brand", fuel_class(F.col("fuel")).alias("fuel"), "rank")
+    return (chosen.groupBy(*OFFICE_MONTH, "brand", "fuel", "rank")
             .agg(F.sum("count").cast("bigint").alias("total_vehicles"))
             .select(*OFFICE_MONTH, "brand", "fuel", "total_vehicles",
                     F.element_at(F.array(*map(F.lit, SOURCES)), F.col("rank") + 1).alias("source")))
